@@ -224,6 +224,22 @@ def apply_plan(records: DataFrame, plan: RangePlan) -> DataFrame:
     return joined.select(*records.columns)
 
 
+def mark_in_plan(records: DataFrame, plan: RangePlan, out: str) -> DataFrame:
+    """Add a boolean column ``out``: whether each record lies inside the plan's bounds."""
+    if plan.whole:
+        return records.withColumn(out, F.lit(True))
+    if plan.bounds is not None and len(plan.bounds) <= LITERAL_PARTITIONS:
+        return records.withColumn(out, offset_ranges_predicate(plan.bounds))
+    if plan.bounds is not None:
+        b = F.broadcast(records.sparkSession.createDataFrame(
+            plan.bounds, "_b_topic string, _b_part int, _b_start long, _b_end long"))
+    else:
+        b = plan.bounds_frame.toDF("_b_topic", "_b_part", "_b_start", "_b_end")
+    joined = records.join(b, (records["topic"] == b["_b_topic"]) & (records["partition"] == b["_b_part"]), "left")
+    inside = F.coalesce((F.col("offset") >= F.col("_b_start")) & (F.col("offset") < F.col("_b_end")), F.lit(False))
+    return joined.withColumn(out, inside).drop("_b_topic", "_b_part", "_b_start", "_b_end")
+
+
 def offset_ranges_predicate(bounds: list[tuple[str, int, int, int]]) -> Column:
     """``OR`` of ``topic = t AND partition = p AND start <= offset < end``."""
     cond = None
