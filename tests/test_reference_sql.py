@@ -8,12 +8,12 @@ import os
 import duckdb
 import pytest
 
-from logsift.plans import backup, incremental, reports, search
+from logsift.plans import backup, incremental, reports, search, streams
 from tests.helpers import duck_rows, norm_rows
 
 SQL_DIR = os.path.join(os.path.dirname(reports.__file__))
 TABLES = ["records", "topics", "partition_offsets", "backup_runs", "search_requests"]
-JOB_MODULES = [search, backup, incremental, reports]
+JOB_MODULES = [search, backup, incremental, reports, streams]
 
 
 def _job(name):
