@@ -41,3 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage.
+
+    The rows are written to the session's checkpoint folder, which survives
+    the loss of executors, so later branches that reuse a small intermediate
+    read it back instead of recomputing its whole plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
