@@ -121,3 +121,16 @@ def _escape(name: str) -> str:
         else:
             out.append(ch)
     return "".join(out)
+
+
+def jsonl_nested_payload(spark: SparkSession, data_dir: str, topic: str = "audit-events",
+                         out_dir: str | None = None) -> DataFrame:
+    """Export a JSON topic to JSON Lines with valid payloads nested as objects.
+
+    A value that is one valid JSON object is written as a nested ``payload``;
+    any other value stays text in ``raw_value``. Read back, ``payload`` is
+    compact JSON with keys sorted, so equal objects compare equal.
+    """
+    rows = search_records(read_records(spark, data_dir), topic)
+    path = sinks.write_jsonl(sinks.nest_json_payload(rows), out_dir or fresh_folder(spark, "nested-jsonl"))
+    return sinks.read_nested_jsonl(spark, path)
