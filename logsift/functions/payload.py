@@ -29,24 +29,23 @@ def is_json_object(text: Column | str) -> Column:
     """Whether text is exactly one JSON object (RFC 8259) between white space.
 
     ``try_parse_json`` is strict about the grammar (no NaN, single quotes,
-    leading zeros or trailing commas) but stops after the first value. Parsing
-    the text wrapped as ``[text]`` and as ``[text,0]`` closes that gap: any
-    trailing text either breaks the array, adds elements to the first form, or
-    closes the array early in the second form.
+    leading zeros or trailing commas) but stops after the first value. Parsed
+    as ``[text]``, any text after the object either breaks the array or adds
+    elements, unless it starts by closing the array with ``]``. Only text
+    holding a ``]`` can do that, and only such text is parsed a second time
+    as ``[text,0]``, which then has one element instead of two.
     """
     t = _col(text)
-    one = F.call_function("try_parse_json", F.concat(F.lit("["), t, F.lit("]")))
-    two = F.call_function("try_parse_json", F.concat(F.lit("["), t, F.lit(",0]")))
 
     def at(v: Column, i: int) -> Column:
         return F.call_function("variant_get", v, F.lit(f"$[{i}]"))
 
-    first_is_object = F.call_function("schema_of_variant", at(one, 0)).startswith("OBJECT")
-    return F.coalesce(
-        F.call_function("is_valid_utf8", t)
-        & first_is_object
-        & at(one, 1).isNull()
-        & at(two, 1).isNotNull()
-        & at(two, 2).isNull(),
-        F.lit(False),
-    )
+    one = F.call_function("try_parse_json", F.concat(F.lit("["), t, F.lit("]")))
+    starts_object = t.rlike("^[ \t\n\r]*[{]")
+    single = at(one, 0).isNotNull() & at(one, 1).isNull()
+    two = F.call_function("try_parse_json", F.concat(F.lit("["), t, F.lit(",0]")))
+    closes_early = F.when(F.instr(t, "]") > 0, at(two, 1).isNull() | at(two, 2).isNotNull()).otherwise(F.lit(False))
+    valid = F.when(
+        starts_object & F.call_function("is_valid_utf8", t) & single, ~closes_early
+    ).otherwise(F.lit(False))
+    return F.coalesce(valid, F.lit(False))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.instants import instant_column, utc_hour
 from logsift.functions.offsets import spec_entries
+from logsift.functions.regex import contains_match
 from logsift.operators.broker import latest_offset_snapshot
 from logsift.operators.joins import small_side
 from logsift.operators.requests import split_valid
@@ -98,21 +99,20 @@ def run_requests(requests: DataFrame, records: DataFrame, snapshots: DataFrame)
         bounds.where("idle").select("request_id", F.lit("no record at or after the start instant").alias("status")))
     status = problems.groupBy("request_id").agg(F.min("status").alias("status"))
     readable = bounds.where(F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("start") < F.col("end")))
-    side = small_side(readable)
-    hits = (records.select(*PARTITION, "offset", "key", "value")
-            .join(side, PARTITION)
-            .where((F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end")))
-            .sortWithinPartitions("key_regex", "value_regex")
-            .where((F.col("key_regex").isNull() | F.regexp_like(F.col("key").cast("string"), F.col("key_regex")))
-                   & (F.col("value_regex").isNull() | F.regexp_like(F.col("value").cast("string"), F.col("value_regex"))))
-            .select("request_id", *PARTITION, "offset").distinct()
-            .groupBy("request_id").agg(F.count(F.lit(1)).alias("_n")))
+    hits = None
+    for group in _pattern_groups(readable):
+        counted = _count_matches(records, readable, group)
+        hits = counted if hits is None else hits.unionByName(counted)
     ends = latest_offset_snapshot(snapshots).select(*PARTITION, "log_end_offset")
     behind = (bounds.select("request_id", *PARTITION).join(stats, PARTITION).join(ends, PARTITION)
               .where(F.col("hi") < F.col("log_end_offset")).groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("_behind")))
-    out = valid.select("request_id").join(status, "request_id", "left").join(hits, "request_id", "left") \
-        .join(behind, "request_id", "left")
+    out = valid.select("request_id").join(status, "request_id", "left")
+    if hits is not None:
+        out = out.join(hits, "request_id", "left")
+    else:
+        out = out.withColumn("_n", F.lit(None).cast("long"))
+    out = out.join(behind, "request_id", "left")
     return out.select(
         "request_id",
         F.coalesce("status", F.lit("ok")).alias("status"),
@@ -121,6 +121,84 @@ def run_requests(requests: DataFrame, records: DataFrame, snapshots: DataFrame)
     )
 
 
+#: Patterns per bitmask: each distinct pattern is one bit of a long.
+PATTERNS_PER_PASS = 63
+
+
+def _pattern_groups(readable: DataFrame) -> list[tuple[list[str], list[str], dict]]:
+    """Split the distinct (key, value) pattern pairs into passes of at most 63 patterns each.
+
+    Only the distinct pattern pairs and the topics they read reach the
+    driver, never the requests themselves.
+    """
+    pairs = (readable.groupBy("key_regex", "value_regex")
+             .agg(F.collect_set("topic").alias("topics")).collect())
+    groups: list[tuple[list[str], list[str], dict]] = []
+    keys: list[str] = []
+    values: list[str] = []
+    topics: dict = {}
+    for row in sorted(pairs, key=lambda r: (r.key_regex or "", r.value_regex or "")):
+        new_k = [row.key_regex] if row.key_regex is not None and row.key_regex not in keys else []
+        new_v = [row.value_regex] if row.value_regex is not None and row.value_regex not in values else []
+        if len(keys) + len(new_k) > PATTERNS_PER_PASS or len(values) + len(new_v) > PATTERNS_PER_PASS:
+            groups.append((keys, values, topics))
+            keys, values, topics = [], [], {}
+        keys += new_k
+        values += new_v
+        for which, pattern in (("k", row.key_regex), ("v", row.value_regex)):
+            topics.setdefault((which, pattern), set()).update(row.topics)
+        topics.setdefault(("pair", row.key_regex, row.value_regex), True)
+    if topics:
+        groups.append((keys, values, topics))
+    return groups
+
+
+def _bits(column: str, patterns: list[str], topics: dict, which: str):
+    """A long with bit i set where the text matches pattern i (only on topics that use it)."""
+    text = F.col(column).cast("string")
+    total = F.lit(0).cast("long")
+    for i, pattern in enumerate(patterns):
+        used = F.col("topic").isin(sorted(topics[(which, pattern)]))
+        hit = F.when(used & F.coalesce(contains_match(text, pattern), F.lit(False)), F.lit(1 << i).cast("long"))
+        total = total + F.coalesce(hit, F.lit(0).cast("long"))
+    return total
+
+
+def _index(column: str, patterns: list[str]):
+    expr = None
+    for i, pattern in enumerate(patterns):
+        cond = F.col(column) == F.lit(pattern)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return expr if expr is not None else F.lit(None).cast("int")
+
+
+def _count_matches(records: DataFrame, readable: DataFrame, group) -> DataFrame:
+    """Matches per request for the requests whose patterns are in this pass."""
+    keys, values, topics = group
+    pairs = [(k, v) for (tag, *kv) in topics if tag == "pair" for k, v in [kv]]
+    in_group = F.lit(False)
+    for k, v in pairs:
+        same_k = F.col("key_regex").isNull() if k is None else (F.col("key_regex") == F.lit(k))
+        same_v = F.col("value_regex").isNull() if v is None else (F.col("value_regex") == F.lit(v))
+        in_group = in_group | (same_k & same_v)
+    side = readable.where(in_group).select(
+        "request_id", *PARTITION, "start", "end",
+        _index("key_regex", keys).alias("key_bit"), _index("value_regex", values).alias("value_bit"))
+    read_topics = sorted({t for (tag, *rest), ts in topics.items() if tag in ("k", "v") for t in ts}
+                         | {r.topic for r in side.select("topic").distinct().collect()})
+    flagged = (records.where(F.col("topic").isin(read_topics))
+               .select(*PARTITION, "offset", _bits("key", keys, topics, "k").alias("kb"),
+                       _bits("value", values, topics, "v").alias("vb"))
+               .groupBy(*PARTITION, "offset").agg(F.max("kb").alias("kb"), F.max("vb").alias("vb")))
+    def has(bits: str, idx: str):
+        return F.col(idx).isNull() | F.expr(f"(({bits} >> {idx}) & 1) = 1")
+
+    joined = (flagged.join(small_side(side), PARTITION)
+              .where((F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))
+                     & has("kb", "key_bit") & has("vb", "value_bit")))
+    return joined.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def _spec_problems(valid: DataFrame, stats: DataFrame) -> DataFrame:
     """Requests whose JSON specs name partitions without records or topics not read."""
     rows = None
