@@ -28,12 +28,16 @@ _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_col: str, value: Column | str,
                       how: str, out: str, inclusive: bool = True, width: int = DEFAULT_WIDTH,
-                      tie_cols: Sequence[str] = ()) -> DataFrame:
+                      tie_cols: Sequence[str] = (), distinct: bool = False) -> DataFrame:
     """Add ``out``: per group, the ``how`` of ``value`` over rows ordered before each row.
 
     Rows are ordered by ``order_col`` then ``tie_cols``; ``inclusive`` counts
     the row itself. ``order_col`` must be a whole number (an offset). Sums
     start at 0; max and min are null when no row precedes.
+
+    With ``distinct``, rows repeating a ``(group, order_col)`` pair count
+    once. Rows are hashed once on ``(group, bucket)``, which serves both that
+    de-duplication and the bucket windows, so the input shuffles only once.
     """
     if how not in _AGGS:
         raise ValueError(f"how must be one of {sorted(_AGGS)}")
@@ -41,6 +45,8 @@ def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_col: str,
     val = F.col(value) if isinstance(value, str) else value
     d = df.withColumn("_val", val).withColumn("_bkt", F.floor(F.col(order_col) / F.lit(width)))
     groups = list(group_cols)
+    if distinct:
+        d = d.repartition(*groups, "_bkt").dropDuplicates([*groups, "_bkt", order_col])
     summary = d.groupBy(*groups, "_bkt").agg(agg("_val").alias("_btot"))
     before = Window.partitionBy(*groups).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*groups, "_bkt", agg("_btot").over(before).alias("_carry"))

@@ -16,9 +16,9 @@ PARTITION = ["topic", "partition"]
 
 def offset_gap_report(records: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Holes between consecutive stored offsets of each partition."""
-    offsets = records.select(*RECORD_KEY).distinct()
+    offsets = records.select(*RECORD_KEY)
     prev = running_aggregate(offsets, PARTITION, "offset", "offset", "max", "_prev",
-                             inclusive=False, width=width)
+                             inclusive=False, width=width, distinct=True)
     return prev.where(F.col("offset") > F.col("_prev") + 1).select(
         "topic", "partition",
         (F.col("_prev") + 1).alias("gap_start"),
@@ -29,10 +29,10 @@ def offset_gap_report(records: DataFrame, width: int = DEFAULT_WIDTH) -> DataFra
 
 def late_records(records: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Records whose timestamp is below the greatest timestamp of a lower offset."""
-    rows = records.select(*RECORD_KEY, "timestamp").dropDuplicates(RECORD_KEY)
+    rows = records.select(*RECORD_KEY, "timestamp")
     ms = F.unix_millis("timestamp")
     prev = running_aggregate(rows, PARTITION, "offset", ms, "max", "_prev_ms",
-                             inclusive=False, width=width)
+                             inclusive=False, width=width, distinct=True)
     return prev.where(F.col("_prev_ms") > ms).select(
         *RECORD_KEY, "timestamp", (F.col("_prev_ms") - ms).alias("lateness_ms"))
 

@@ -18,8 +18,9 @@ JOB_MODULES = [search, backup, incremental, reports, streams]
 
 def _job(name):
     for module in JOB_MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and fn.__module__ == module.__name__:
+            return fn
     raise LookupError(name)
 
 
