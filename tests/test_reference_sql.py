@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from logsift.plans import backup, incremental, reports, search, streams
+from tests.conftest import data_root
 from tests.helpers import duck_rows, norm_rows
 
 SQL_DIR = os.path.join(os.path.dirname(reports.__file__))
@@ -27,17 +28,27 @@ def _job(name):
 NAMES = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
 
 
-@pytest.fixture(scope="module")
-def duck(sf_small):
+#: Tables compared: a regular scale, and a small copy with nulls, repeated rows and repeated keys.
+DATA_SETS = ["sf0.01", "odd"]
+
+
+def _duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf_small}/{t}.parquet'")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
+@pytest.fixture(scope="module", params=DATA_SETS)
+def data_set(request):
+    folder = os.path.join(data_root(), request.param)
+    return folder, _duck(folder)
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, duck, sf_small, name):
-    df = _job(name)(spark, sf_small)
+def test_job_matches_reference_sql(spark, data_set, name):
+    folder, duck = data_set
+    df = _job(name)(spark, folder)
     cols, expected = duck_rows(duck, open(os.path.join(SQL_DIR, f"{name}.sql")).read())
     assert df.columns == cols
     got = norm_rows(df.collect())
