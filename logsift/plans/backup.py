@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift import sinks
-from logsift.operators.ranges import LogRange, RangePlan, apply_plan, partition_bounds
+from logsift.operators.joins import small_side
+from logsift.operators.ranges import BROADCAST_PARTITIONS, LogRange, RangePlan, apply_plan, partition_bounds
 from logsift.operators.records import decode, distinct_records
 from logsift.plans.search import search_records
 from logsift.schemas import DECODED_SCHEMA, RECORD_COLUMNS
@@ -67,8 +68,13 @@ def backup_time_slice_parquet(spark: SparkSession, data_dir: str, topic: str = "
 def relative_slice(records: DataFrame, topic: str, skip: int, upto: int) -> DataFrame:
     """Records from each partition's lowest stored offset + ``skip`` up to + ``upto``."""
     selected = select_topics(records, topic)
-    rows = partition_bounds(selected, LogRange()).select("topic", "partition", "lo").collect()
-    bounds = sorted((r.topic, r.partition, r.lo + skip, r.lo + upto) for r in rows)
+    spans = partition_bounds(selected, LogRange()).select(
+        "topic", "partition", (F.col("lo") + skip).alias("start"), (F.col("lo") + upto).alias("end"))
+    rows = spans.limit(BROADCAST_PARTITIONS + 1).collect()
+    if len(rows) > BROADCAST_PARTITIONS:
+        # Too many partitions to hold as literals: join the bounds table instead.
+        return apply_plan(selected, RangePlan(bounds=None, bounds_frame=spans.where(F.col("start") < F.col("end"))))
+    bounds = sorted((r.topic, r.partition, r.start, r.end) for r in rows)
     return apply_plan(selected, RangePlan(bounds=[b for b in bounds if b[2] < b[3]]))
 
 
@@ -88,12 +94,12 @@ def backup_all_topics(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder ``folder_topic=<topic>`` under ``out_dir``. Catalog topics without
     records get an empty folder with the schema; records of topics outside
     the catalog are not written. The catalog is a handful of rows, so it is
-    broadcast to select the records.
+    broadcast, after a row count proves it small, to select the records.
     """
     base = sinks.require_path(out_dir or fresh_folder(spark, "backup-all"))
     catalog = read_table(spark, data_dir, "topics").select("topic").distinct()
     records = read_records(spark, data_dir)
-    kept = records.join(F.broadcast(catalog), "topic", "left_semi")
+    kept = records.join(small_side(catalog), "topic", "left_semi")
     rows = distinct_records(decode(raw_records(kept)))
     (rows.withColumn("folder_topic", F.col("topic"))
          .write.mode("overwrite").partitionBy("folder_topic").parquet(base))

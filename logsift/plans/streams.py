@@ -59,6 +59,23 @@ def stream_hourly_match_counts(spark: SparkSession, data_dir: str,
     return jobs.read_hourly_counts(spark, f"{root}/out").select("topic", "hour", "matches")
 
 
+def stream_watermark_final_hours(spark: SparkSession, data_dir: str,
+                                 value_regex: str = 'ERROR|"status":"failed"', lateness: str = "1 day",
+                                 out_dir: str | None = None) -> DataFrame:
+    """Matching records per topic and UTC hour, each hour emitted once it is final.
+
+    Unlike :func:`stream_hourly_match_counts`, which keeps every hour's count
+    up to date, this job appends an hour only when the watermark (newest
+    match time minus ``lateness``) has passed its end; hours still open when
+    the input is consumed are not in the result yet.
+    """
+    root = out_dir or fresh_folder(spark, "stream-final-hours")
+    q = jobs.final_hourly_counts_stream(_records_stream(spark, data_dir), value_regex, f"{root}/out",
+                                        f"{root}/_checkpoint", lateness=lateness, available_now=True)
+    q.awaitTermination()
+    return jobs.read_final_hourly_counts(spark, f"{root}/out")
+
+
 def stream_compacted_state(spark: SparkSession, data_dir: str, topic: str = "user-profiles",
                            out_dir: str | None = None) -> DataFrame:
     """Current value per key of a compacted topic, maintained from a stream."""

@@ -77,6 +77,45 @@ def hourly_match_counts_stream(stream: DataFrame, value_regex: str, out_dir: str
                   "hourly-match-counts")
 
 
+def final_hourly_counts_stream(stream: DataFrame, value_regex: str, out_dir: str, checkpoint: str,
+                               lateness: str = "1 day", available_now: bool = False) -> StreamingQuery:
+    """Write each (topic, UTC hour) match count once, when the hour is final.
+
+    The watermark trails the newest matching record time by ``lateness``; an
+    hour is final once its end is at or behind the watermark, and only then
+    is its row appended. Copies of a record are removed by a streaming
+    de-duplication on ``(topic, partition, offset, timestamp)``, whose state,
+    like that of the hourly windows, is purged as the watermark passes, so
+    state stays bounded by the lateness rather than growing with the log.
+    Records that arrive behind the watermark are dropped, as in any
+    watermarked aggregate. The Parquet file sink commits each batch through
+    its own log, so every hour appears exactly once across restarts; read
+    the folder with :func:`read_final_hourly_counts`.
+    """
+    validate_patterns(stream.sparkSession, value_regex)
+    matches = (decode(stream).where(contains_match("value", value_regex))
+               .select(*RECORD_KEY, "timestamp")
+               .withWatermark("timestamp", lateness)
+               .dropDuplicates([*RECORD_KEY, "timestamp"]))
+    counts = (matches.groupBy("topic", F.window("timestamp", "1 hour").alias("w"))
+              .agg(F.count(F.lit(1)).alias("matches"))
+              .select("topic", F.col("w.start").alias("hour"), "matches"))
+    writer = (counts.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+              .option("checkpointLocation", checkpoint).queryName("final-hourly-counts"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+FINAL_COUNT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()),
+                                   T.StructField("hour", T.TimestampType()),
+                                   T.StructField("matches", T.LongType())])
+
+
+def read_final_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The final hours written so far by :func:`final_hourly_counts_stream`."""
+    return spark.read.schema(FINAL_COUNT_SCHEMA).parquet(out_dir)
+
+
 COUNT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("hour", T.TimestampType()),
                              T.StructField("matches", T.LongType()), T.StructField("batch", T.LongType())])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -113,3 +114,49 @@ def test_hourly_counts_stream_counts_each_record_once(spark, scratch):
     all_topics = ",".join(r.topic for r in records.select("topic").distinct().collect())
     want = search_records(records, all_topics, value_regex="ERROR").count()
     assert got == want
+
+
+def _final_hours_by_brute_force(records, value_regex, lateness_hours):
+    """Hourly counts of distinct matches, kept where the hour ended by the watermark."""
+    topics = ",".join(r.topic for r in records.select("topic").distinct().collect())
+    matches = search_records(records, topics, value_regex=value_regex).dropDuplicates(RECORD_KEY).collect()
+    newest = max(r.timestamp for r in matches)
+    watermark = newest - timedelta(hours=lateness_hours)
+    counts = {}
+    for r in matches:
+        hour = r.timestamp.replace(minute=0, second=0, microsecond=0)
+        if hour + timedelta(hours=1) <= watermark:
+            counts[(r.topic, hour)] = counts.get((r.topic, hour), 0) + 1
+    return sorted((t, h, n) for (t, h), n in counts.items())
+
+
+def test_final_hours_stream_emits_only_closed_hours_on_odd_rows(spark, scratch):
+    odd = os.path.join(data_root(), "odd")
+    records = read_records(spark, odd).select(*STORED_COLUMNS)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    stream = jobs.read_record_stream(spark, f"{odd}/{{records}}.parquet")
+    _run(jobs.final_hourly_counts_stream(stream, "ERROR|failed", out, ckpt, lateness="6 hours",
+                                         available_now=True))
+    got = sorted(tuple(r) for r in jobs.read_final_hourly_counts(spark, out).collect())
+    assert got == _final_hours_by_brute_force(records, "ERROR|failed", 6)
+
+
+def test_final_hours_stream_restarts_without_repeating_hours(spark, scratch):
+    records = read_records(spark, os.path.join(data_root(), "sf0.001")).select(*STORED_COLUMNS)
+    cut = F.lit("2026-03-15T00:00:00Z").cast("timestamp")
+    early, late = records.where(F.col("timestamp") < cut), records.where(F.col("timestamp") >= cut)
+    paths = []
+    for i, part in enumerate((early, late)):
+        path = f"{scratch}/parts/part{i}"
+        # Each part carries a few repeated copies of its own records.
+        part.unionByName(part.limit(15)).coalesce(1).write.parquet(path)
+        paths.append(path)
+    source, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    for upto in (1, 2, 2):
+        _feed(source, paths, upto)
+        stream = jobs.read_record_stream(spark, source)
+        _run(jobs.final_hourly_counts_stream(stream, "ERROR", out, ckpt, lateness="1 day", available_now=True))
+    rows = jobs.read_final_hourly_counts(spark, out)
+    assert rows.count() == rows.select("topic", "hour").distinct().count()
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == _final_hours_by_brute_force(records, "ERROR", 24)
