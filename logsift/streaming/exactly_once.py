@@ -1,53 +1,35 @@
-"""Exactly-once appends of keyed rows from micro-batches.
-
-Output layout under ``out_dir``:
-
-* ``batch=<id>/`` - the rows first seen in batch ``id``
-* ``_keys/batch=<id>/`` - their keys, a narrow Parquet index
-
-Spark's readers skip folders starting with ``_``, so the index never shows up
-in the output. Before a batch writes, its rows are anti-joined with the keys
-of all other batches; the batch's own folders are replaced, so a replay of
-the same batch id writes the same rows again rather than twice.
+"""Exactly-once folder output from micro-batches.
+
+A stream job removes copies of a record with Spark's streaming
+``dropDuplicates`` on the record key, whose state lives in the query's
+checkpoint, so each batch only looks up its own keys rather than re-reading
+everything written before. Each batch then replaces the folder
+``batch=<id>`` under ``out_dir``. When a run stops after writing a batch but
+before committing it, the restarted query re-runs that batch id from the
+same input files and the same committed state, and rewrites the same rows
+over the same folder, so no row is written twice.
+
+On a cluster the de-duplication state grows with the number of distinct
+records, so run these jobs with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
+which keeps it on executor disk and checkpoints it incrementally.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from logsift import sinks
-from logsift.schemas import RECORD_KEY
-
-
-def _key_index(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/_keys")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
 
 
-def append_new(batch: DataFrame, batch_id: int, out_dir: str, fmt: str = "parquet",
-               key_cols: Sequence[str] = RECORD_KEY) -> None:
-    """Append the batch's rows whose keys no other batch has written."""
-    spark = batch.sparkSession
-    keys = list(key_cols)
-    key_schema = T.StructType([batch.schema[k] for k in keys] + [T.StructField("batch", T.LongType())])
-    fresh = batch.dropDuplicates(keys)
-    index = _key_index(spark, out_dir, key_schema)
-    if index is not None:
-        seen = index.where(F.col("batch") != F.lit(batch_id)).select(*keys)
-        fresh = fresh.join(seen, keys, "left_anti")
+def write_batch(batch: DataFrame, batch_id: int, out_dir: str, fmt: str = "parquet") -> str:
+    """Replace the batch's own folder with its rows and return the folder."""
     target = f"{out_dir}/batch={batch_id}"
     if fmt == "parquet":
-        fresh.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(target)
     elif fmt == "jsonl":
-        sinks.write_jsonl(fresh, target)
+        sinks.write_jsonl(batch, target)
     else:
         raise ValueError(f"unknown output format {fmt!r}")
-    fresh.select(*keys).write.mode("overwrite").parquet(f"{out_dir}/_keys/batch={batch_id}")
+    return target

@@ -14,7 +14,7 @@ from logsift.operators.compaction import merge_into_archive
 from logsift.operators.records import decode
 from logsift.schemas import DECODED_SCHEMA, RECORD_KEY, STORED_SCHEMA
 from logsift.sources.tables import select_topics
-from logsift.streaming.exactly_once import append_new
+from logsift.streaming.exactly_once import write_batch
 
 
 def read_record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,16 +35,17 @@ def search_stream_to_jsonl(stream: DataFrame, topic: str, value_regex: str, out_
                            available_now: bool = False) -> StreamingQuery:
     """Append every new match of the pattern to JSON Lines, each record once."""
     validate_patterns(stream.sparkSession, value_regex)
-    matches = decode(select_topics(stream, topic)).where(contains_match("value", value_regex))
-    return _start(matches, lambda b, i: append_new(b, i, out_dir, "jsonl"), checkpoint, available_now,
+    matches = decode(select_topics(stream, topic)).where(contains_match("value", value_regex)) \
+        .dropDuplicates(RECORD_KEY)
+    return _start(matches, lambda b, i: write_batch(b, i, out_dir, "jsonl"), checkpoint, available_now,
                   "search-to-jsonl")
 
 
 def backup_stream_to_parquet(stream: DataFrame, topic: str, out_dir: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
     """Back up every record of a topic to Parquet once, decoded."""
-    rows = decode(select_topics(stream, topic))
-    return _start(rows, lambda b, i: append_new(b, i, out_dir, "parquet"), checkpoint, available_now,
+    rows = decode(select_topics(stream, topic)).dropDuplicates(RECORD_KEY)
+    return _start(rows, lambda b, i: write_batch(b, i, out_dir, "parquet"), checkpoint, available_now,
                   "backup-to-parquet")
 
 
@@ -56,23 +57,27 @@ def dedupe_stream_to_archive(stream: DataFrame, archive: str, checkpoint: str,
 
 
 def _write_counts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    append_new(batch, batch_id, f"{out_dir}/_matches", "parquet")
-    new = batch.sparkSession.read.parquet(f"{out_dir}/_matches/batch={batch_id}")
-    (new.groupBy("topic", utc_hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("matches"))
-        .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
+    counts = batch.groupBy("topic", utc_hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("matches"), F.max("timestamp").alias("newest"))
+    write_batch(counts, batch_id, f"{out_dir}/counts")
 
 
 def hourly_match_counts_stream(stream: DataFrame, value_regex: str, out_dir: str, checkpoint: str,
                                lateness: str = "7 days", available_now: bool = False) -> StreamingQuery:
     """Count matching records per topic and UTC hour, each record once.
 
-    Each batch adds the counts of records not seen before; the watermark
-    drops records later than ``lateness`` behind the newest record time.
-    Read the result with :func:`read_hourly_counts`.
+    Copies of a record are removed by a streaming de-duplication on
+    ``(topic, partition, offset, timestamp)`` under a watermark that trails
+    the newest match time by ``lateness``: its state is purged as the
+    watermark passes, and records later than that are dropped. Each batch
+    writes the counts of the records it adds, keyed by batch id; read the
+    running totals with :func:`read_hourly_counts`.
     """
     validate_patterns(stream.sparkSession, value_regex)
     matches = (decode(stream).where(contains_match("value", value_regex))
-               .withWatermark("timestamp", lateness).select(*RECORD_KEY, "timestamp"))
+               .select(*RECORD_KEY, "timestamp")
+               .withWatermark("timestamp", lateness)
+               .dropDuplicates([*RECORD_KEY, "timestamp"]))
     return _start(matches, lambda b, i: _write_counts(b, i, out_dir), checkpoint, available_now,
                   "hourly-match-counts")
 
@@ -117,14 +122,15 @@ def read_final_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 COUNT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("hour", T.TimestampType()),
-                             T.StructField("matches", T.LongType()), T.StructField("batch", T.LongType())])
+                             T.StructField("matches", T.LongType()), T.StructField("newest", T.TimestampType()),
+                             T.StructField("batch", T.LongType())])
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str, lateness_hours: int = 24 * 7) -> DataFrame:
     """Counts per (topic, hour) so far; ``final`` once the hour is past the lateness allowance."""
-    counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/counts").groupBy("topic", "hour").agg(
-        F.sum("matches").cast("long").alias("matches"))
-    newest = spark.read.parquet(f"{out_dir}/_matches").agg(F.max("timestamp")).first()[0]
+    written = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/counts")
+    counts = written.groupBy("topic", "hour").agg(F.sum("matches").cast("long").alias("matches"))
+    newest = written.agg(F.max("newest")).first()[0]
     cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
     return counts.withColumn("final", F.col("hour") <= cutoff)
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from logsift.functions.instants import utc_hour
 from logsift.operators.compaction import compacted_snapshot, read_archive
 from logsift.plans.search import search_records
 from logsift.schemas import RECORD_KEY, STORED_COLUMNS
@@ -79,16 +80,24 @@ def test_archive_stream_equals_batch_merge(spark, scratch):
     assert got.select(*RECORD_KEY).distinct().count() == got.count()
 
 
-def test_replayed_batch_is_not_duplicated(spark, scratch):
-    from logsift.streaming.exactly_once import append_new
-
-    rows = read_records(spark, os.path.join(data_root(), "sf0.001")).select(*RECORD_KEY, "timestamp")
-    out = f"{scratch}/out"
-    append_new(rows, 0, out)
-    append_new(rows, 1, out)
-    append_new(rows, 1, out)
-    got = spark.read.parquet(out)
-    assert got.count() == rows.select(*RECORD_KEY).distinct().count()
+def test_batch_replayed_after_a_crash_is_not_duplicated(spark, scratch):
+    records, paths = _split(spark, f"{scratch}/parts", 3)
+    source, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    _feed(source, paths, 3)
+    stream = jobs.read_record_stream(spark, source, max_files_per_trigger=1)
+    _run(jobs.backup_stream_to_parquet(stream, "payments", out, ckpt, available_now=True))
+    last = max(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    # A run that wrote its last batch but stopped before committing it.
+    os.remove(f"{ckpt}/commits/{last}")
+    if os.path.exists(f"{ckpt}/commits/.{last}.crc"):
+        os.remove(f"{ckpt}/commits/.{last}.crc")
+    stream = jobs.read_record_stream(spark, source, max_files_per_trigger=1)
+    _run(jobs.backup_stream_to_parquet(stream, "payments", out, ckpt, available_now=True))
+    assert os.path.exists(f"{ckpt}/commits/{last}")
+    got = jobs.read_stream_output(spark, out, "parquet")
+    want = search_records(records, "payments")
+    assert got.select(*RECORD_KEY).distinct().count() == got.count()
+    assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_compacted_state_stream_matches_snapshot(spark, scratch):
@@ -104,16 +113,27 @@ def test_compacted_state_stream_matches_snapshot(spark, scratch):
 
 
 def test_hourly_counts_stream_counts_each_record_once(spark, scratch):
-    records, paths = _split(spark, f"{scratch}/parts", 3)
+    records = read_records(spark, os.path.join(data_root(), "sf0.001")).select(*STORED_COLUMNS)
+    cuts = [F.lit(c).cast("timestamp") for c in ("2026-03-11T00:00:00Z", "2026-03-21T00:00:00Z")]
+    parts = [records.where(F.col("timestamp") < cuts[0]),
+             records.where((F.col("timestamp") >= cuts[0]) & (F.col("timestamp") < cuts[1])),
+             records.where(F.col("timestamp") >= cuts[1])]
+    paths = []
+    for i, part in enumerate(parts):
+        path = f"{scratch}/parts/part{i}"
+        # Copies of its own records and of the first part's, which arrive late.
+        part.unionByName(part.limit(15)).unionByName(parts[0].limit(10)).coalesce(1).write.parquet(path)
+        paths.append(path)
     source, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
     for upto in (1, 3):
         _feed(source, paths, upto)
         stream = jobs.read_record_stream(spark, source, max_files_per_trigger=1)
         _run(jobs.hourly_match_counts_stream(stream, "ERROR", out, ckpt, available_now=True))
-    got = jobs.read_hourly_counts(spark, out).agg(F.sum("matches")).first()[0]
+    got = sorted((r.topic, r.hour, r.matches) for r in jobs.read_hourly_counts(spark, out).collect())
     all_topics = ",".join(r.topic for r in records.select("topic").distinct().collect())
-    want = search_records(records, all_topics, value_regex="ERROR").count()
-    assert got == want
+    want = (search_records(records, all_topics, value_regex="ERROR").dropDuplicates(RECORD_KEY)
+            .groupBy("topic", utc_hour("timestamp").alias("hour")).count().collect())
+    assert got == sorted((r.topic, r.hour, r["count"]) for r in want)
 
 
 def _final_hours_by_brute_force(records, value_regex, lateness_hours):
