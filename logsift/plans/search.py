@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsift import sinks
-from logsift.operators.filters import filter_records, keep_matching_headers
+from logsift.operators.filters import filter_records, keep_matching_headers, with_typed_fields
 from logsift.operators.ranges import LogRange, read_range
 from logsift.operators.records import decode, distinct_records
+from logsift.schemas import RECORD_KEY
 from logsift.session import fresh_folder
 from logsift.sources.tables import raw_records, read_records, select_topics
 
@@ -231,3 +233,24 @@ def filter_headers(spark: SparkSession, data_dir: str, topic: str = "payments",
     kept = keep_matching_headers(stored, header_key, value_regex)
     decoded = decode(kept, keep=("header_value",))
     return distinct_records(decoded)
+
+
+def search_headers_json(spark: SparkSession, data_dir: str, topic: str = "payments",
+                        header_key: str = "retry", header_regex: str = "^[23]$",
+                        schema: str = "amount_cents bigint, currency string, status string",
+                        condition: str = "amount_cents > 100000") -> DataFrame:
+    """Records with a matching header whose typed JSON fields satisfy a condition.
+
+    Both filters run in one search: the header test works on the stored rows
+    and needs no decoding, so it runs first and only its survivors have their
+    payloads parsed with ``schema``. The condition is a SQL expression over
+    the typed fields; payloads that are not one JSON object give null fields
+    and never pass. One row per record: the decoded columns, the first
+    matching header value and the typed fields.
+    """
+    stored = select_topics(read_records(spark, data_dir), topic)
+    kept = keep_matching_headers(stored, header_key, header_regex)
+    typed = with_typed_fields(decode(kept, keep=("header_value",)), schema)
+    names = [f.name for f in T.StructType.fromDDL(schema).fields]
+    return distinct_records(typed.where(F.expr(condition))).select(
+        *RECORD_KEY, "timestamp", "key", "value", "header_value", *names)
