@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsift.operators.ranges import BROADCAST_PARTITIONS, RangePlan, apply_plan
 from logsift.schemas import RECORD_KEY, STORED_COLUMNS, STORED_SCHEMA
 
 ARCHIVE_SCHEMA = T.StructType(list(STORED_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
@@ -65,6 +66,11 @@ def merge_into_archive(stored: DataFrame, archive: str, batch: str | None = None
     A batch id is replaced when written again, so a retried batch (as a
     restarted stream replays it) never duplicates rows. Returns the rows of
     this batch.
+
+    Only archived keys inside the input's offset span of each partition can
+    collide, so the archive's keys are cut to those spans before the
+    anti-join; a stream batch covers a narrow span per partition, so the
+    shuffle carries the overlap rather than every archived key.
     """
     spark = stored.sparkSession
     batch_id = batch if batch is not None else time.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -72,12 +78,23 @@ def merge_into_archive(stored: DataFrame, archive: str, batch: str | None = None
     if folder_exists(spark, archive):
         present = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive) \
             .where(F.col("batch") != F.lit(str(batch_id))).select(*RECORD_KEY)
+        present = apply_plan(present, _offset_spans(stored))
         incoming = incoming.join(present, RECORD_KEY, "left_anti")
     target = f"{archive.rstrip('/')}/batch={batch_id}"
     incoming.write.mode("overwrite").parquet(target)
     return spark.read.schema(STORED_SCHEMA).parquet(target)
 
 
+def _offset_spans(records: DataFrame) -> RangePlan:
+    """Per (topic, partition) of ``records``: ``[lowest, highest + 1)`` as a range plan."""
+    spans = records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("start"), (F.max("offset") + 1).alias("end"))
+    rows = spans.limit(BROADCAST_PARTITIONS + 1).collect()
+    if len(rows) > BROADCAST_PARTITIONS:
+        return RangePlan(bounds=None, bounds_frame=spans)
+    return RangePlan(bounds=sorted((r.topic, r.partition, r.start, r.end) for r in rows))
+
+
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archive's records with the stored columns."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(*STORED_COLUMNS)
