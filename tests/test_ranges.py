@@ -7,7 +7,8 @@ import pytest
 from logsift.functions.instants import instant_millis
 from logsift.functions.offsets import parse_offset_spec
 from logsift.operators.ranges import LogRange, read_range
-from logsift.sources.kafka import kafka_options
+from logsift.schemas import STORED_SCHEMA
+from logsift.sources.kafka import kafka_options, kafka_stream_options, to_stored
 from tests.fixtures import out_of_order_log
 
 
@@ -110,3 +111,32 @@ def test_kafka_options_for_the_four_forms():
     assert plain["subscribe"] == "a,b"
     with pytest.raises(ValueError):
         kafka_options("", "t")
+
+
+def test_kafka_stream_options():
+    opts = kafka_stream_options("b:9092", "a, b", max_offsets_per_trigger=5000)
+    assert opts["subscribe"] == "a,b" and opts["startingOffsets"] == "earliest"
+    assert opts["maxOffsetsPerTrigger"] == "5000" and opts["includeHeaders"] == "true"
+    assert "endingOffsets" not in opts
+    spec = kafka_stream_options("b:9092", "t", starting_offsets='{"t":{"0":7}}')
+    assert spec["startingOffsets"] == '{"t":{"0":7}}' and "maxOffsetsPerTrigger" not in spec
+    for bad in (dict(starting_offsets="12"), dict(max_offsets_per_trigger=0)):
+        with pytest.raises(ValueError):
+            kafka_stream_options("b:9092", "t", **bad)
+
+
+def test_kafka_rows_take_the_stored_shape(spark):
+    from datetime import datetime
+
+    # Made-up rows in the Kafka source's column layout.
+    rows = spark.createDataFrame(
+        [(b"k", b"v", "t", 0, 5, datetime(2026, 3, 1), 0, [("h", b"1")]),
+         (None, None, "t", 1, 2, datetime(2026, 3, 2), 1, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int, headers array<struct<key:string,value:binary>>")
+    stored = to_stored(rows)
+    assert stored.schema == STORED_SCHEMA
+    without = to_stored(rows.drop("headers"))
+    assert without.schema == STORED_SCHEMA
+    assert [r.headers for r in without.collect()] == [None, None]
+    assert sorted((r.partition, r.offset, r.timestamp_type) for r in stored.collect()) == [(0, 5, 0), (1, 2, 1)]
