@@ -49,11 +49,20 @@ def backup_stream_to_parquet(stream: DataFrame, topic: str, out_dir: str, checkp
                   "backup-to-parquet")
 
 
+def _merge_batch(batch: DataFrame, batch_id: int, archive: str) -> None:
+    # The merge reads the batch twice (its offset spans, then its rows), so keep it once.
+    batch.persist()
+    try:
+        merge_into_archive(batch, archive, batch=str(batch_id))
+    finally:
+        batch.unpersist()
+
+
 def dedupe_stream_to_archive(stream: DataFrame, archive: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
     """Upsert each micro-batch of stored records into a keyed archive."""
-    return _start(stream, lambda b, i: merge_into_archive(b, archive, batch=str(i)), checkpoint,
-                  available_now, "dedupe-archive")
+    return _start(stream, lambda b, i: _merge_batch(b, i, archive), checkpoint, available_now,
+                  "dedupe-archive")
 
 
 def _write_counts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
