@@ -17,9 +17,12 @@ PARTITION = ["topic", "partition"]
 
 
 def latest_offset_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Per partition: the newest snapshot (ties: largest end) and the newest answered start."""
-    rows = snapshots.distinct()
-    newest = rows.groupBy(*PARTITION).agg(
+    """Per partition: the newest snapshot (ties: largest end) and the newest answered start.
+
+    Both are ``max`` of a struct, so repeated snapshot rows change nothing and
+    need no de-duplication shuffle first.
+    """
+    newest = snapshots.groupBy(*PARTITION).agg(
         F.max(F.struct("observed_at", "log_end_offset")).alias("_n"),
         F.max(F.when(F.col("log_start_offset").isNotNull(),
                      F.struct("observed_at", "log_start_offset"))).alias("_s"),
