@@ -14,7 +14,7 @@ from logsift.operators.joins import small_side
 from logsift.operators.ranges import BROADCAST_PARTITIONS, LogRange, RangePlan, apply_plan, partition_bounds
 from logsift.operators.records import decode, distinct_records
 from logsift.plans.search import search_records
-from logsift.schemas import DECODED_SCHEMA, RECORD_COLUMNS
+from logsift.schemas import DECODED_SCHEMA, RECORD_COLUMNS, RECORD_KEY
 from logsift.session import fresh_folder
 from logsift.sources.tables import raw_records, read_records, read_table, select_topics
 
@@ -140,3 +140,37 @@ def jsonl_nested_payload(spark: SparkSession, data_dir: str, topic: str = "audit
     rows = search_records(read_records(spark, data_dir), topic)
     path = sinks.write_jsonl(sinks.nest_json_payload(rows), out_dir or fresh_folder(spark, "nested-jsonl"))
     return sinks.read_nested_jsonl(spark, path)
+
+
+def compare_backup(records: DataFrame, backup_rows: DataFrame, topics: str,
+                   log_range: LogRange | None = None) -> DataFrame:
+    """Differences between a backup's rows and the stored slice it was taken from.
+
+    One row per record key with a problem: ``missing`` (stored, not in the
+    backup), ``extra`` (in the backup, not in the slice), ``changed``
+    (timestamp, key or value differ) or ``repeated`` (written more than once).
+    Both sides are aggregated by the full record key and joined on it, so
+    every task holds an even share of keys whatever the partition sizes.
+    """
+    expected = search_records(records, topics, log_range).select(
+        *RECORD_KEY, F.struct("timestamp", "key", "value").alias("_want"))
+    written = backup_rows.groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min(F.struct("timestamp", "key", "value")).alias("_low"),
+        F.max(F.struct("timestamp", "key", "value")).alias("_high"))
+    joined = expected.join(written, RECORD_KEY, "full_outer")
+    problem = (F.when(F.col("_copies").isNull(), F.lit("missing"))
+               .when(F.col("_want").isNull(), F.lit("extra"))
+               .when(~F.col("_low").eqNullSafe(F.col("_want")) | ~F.col("_high").eqNullSafe(F.col("_want")),
+                     F.lit("changed"))
+               .when(F.col("_copies") > 1, F.lit("repeated")))
+    return joined.select(*RECORD_KEY, problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def verify_backup_contents(spark: SparkSession, data_dir: str, topic: str = "payments",
+                           out_dir: str | None = None) -> DataFrame:
+    """Back up a whole topic to Parquet, read the folder back and list any differences."""
+    path = out_dir or fresh_folder(spark, "verified-backup")
+    records = read_records(spark, data_dir)
+    written = write_backup(records, topic, path)
+    return compare_backup(records, written, topic)
