@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.texts import Block, map_texts, sums, text_blocks
+from logsift.llm.texts import Block, map_texts, rows_of, sums, text_blocks, with_rows
 
 #: The answer for a text without letters.
 UNKNOWN = "und"
@@ -220,3 +220,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], t
         return {"lang_pred": pa.array(names[best], pa.string()), "score": score}
 
     return map_texts(docs, compute, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())], keep, text)
+
+
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Rows of ``docs`` whose text has a language; a null ``lang`` is filled in."""
+    return rows_of(identify_languages(with_rows(docs, text), model, ["_row", text], text).where(F.col("lang_pred") != UNKNOWN)
+                    .withColumn("_row", F.col("_row").withField(lang, F.coalesce(F.col("_row").getField(lang), "lang_pred"))), docs, text)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.texts import Block, encode, is_space, map_texts, mix, sums
+from logsift.llm.texts import Block, encode, is_space, map_texts, mix, rows_of, sums, with_rows
 from logsift.operators.joins import small_side
 from logsift.session import materialize
 
@@ -179,3 +179,13 @@ class QualityRules:
         return described.withColumns(self.names).join(small_side(self.estimates), ["_lang", "_source"], "left") \
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(distance() <= limit, F.lit(True))) \
             .drop("_lang", "_source", "centre", "inverse", "v")
+
+
+def drop_low_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """Rows of ``docs`` that the rules keep.
+
+    Texts are read twice, first to learn what is normal; none is shuffled.
+    """
+    rules = QualityRules(materialize(describe(docs, [lang, source], text)), lang, source)
+    rows = with_rows(docs, text).withColumns({lang: F.col("_row").getField(lang), source: F.col("_row").getField(source)})
+    return rows_of(rules.judge(describe(rows, ["_row", text, lang, source], text)).where("kept"), docs, text)

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from logsift.llm import quality
 from logsift.llm.languages import identify_languages, learn_languages
+from logsift.llm.licenses import scan_licenses
 from logsift.llm.mixing import SourceMix
 from logsift.llm.packing import pack_documents
+from logsift.llm.pseudo_likelihood import learn_windows, score_texts
+from logsift.llm.similar_vectors import similar_vectors
 from logsift.llm.simhash import simhash_groups
 from logsift.llm.token_counts import count_tokens
 from logsift.session import materialize
@@ -63,3 +66,19 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document gives to a mix of all sources that weighs them 5, 2 and 1 in turn."""
     return SourceMix(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), most=3.0).report()
+
+
+def license_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence texts and notices in all documents: how much of which template, and where."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more, whatever their labels, and the groups that they form."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of the whole corpus predicts each document's bytes from both sides."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_texts(docs, learn_windows(docs), ["doc_id"])

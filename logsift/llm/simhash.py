@@ -160,8 +160,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, key: st
 
     Texts are in one group if a chain of fingerprints, each within
     ``distance`` bits of the next, joins them. A null text is an empty one,
-    with fingerprint zero. Rows with a null key get a group but don't name it,
-    unless no row of the group has a key.
+    with fingerprint zero. Rows with a null key don't name a group; where no row
+    of an equal fingerprint has a key, ``component_id`` is null.
     """
     prints = materialize(map_texts(docs, lambda texts: {"print": fingerprints(texts, shingle).view(np.int64)},
                                    [T.StructField("print", T.LongType())], [key], text))
@@ -169,3 +169,20 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, key: st
     roots = connected_components(close_links(nodes.where("node is not null"), distance, crowded))
     groups = nodes.join(roots, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "print").select(key, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_similar(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of similar texts, with all of its columns: the row with the lowest key.
+
+    Of rows that share a key, or of rows without a key that share a text, one counts.
+    """
+    # numbers above 2**62 stand for null keys, so that a row with a key is preferred
+    own = F.coalesce(F.col(key).cast("long"), F.shiftrightunsigned(F.xxhash64(F.col(text)), 2).bitwiseOR(F.lit(1 << 62)))
+    keyed = docs.select(own.alias("_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
+    groups = materialize(simhash_groups(keyed.select("_key", F.col(f"_doc.`{text}`").alias("text")), shingle, distance, "_key"))
+    first = groups.where(F.col("_key") == F.col("component_id")).groupBy("_key").count()
+    kept = keyed.join(first.select("_key"), "_key", "left_semi")
+    again = materialize(first.where("count > 1").select("_key"))
+    if not again.isEmpty():
+        kept = kept.join(again, "_key", "left_anti").union(kept.join(again, "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.select("_doc.*")

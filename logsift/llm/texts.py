@@ -73,6 +73,20 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, object]],
     return source.mapInArrow(run, schema)
 
 
+def with_rows(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The text column beside ``_row``, which holds all columns of ``docs`` but the text.
+
+    New columns can then be added without clashing with those of ``docs``.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    return docs.select(F.struct(*others).alias("_row") if others else F.lit(None).cast("string").alias("_row"), F.col(f"`{text}`").alias(text))
+
+
+def rows_of(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` again, from what :func:`with_rows` made of it."""
+    return found.select(*[F.col(text) if c == text else F.col(f"_row.`{c}`").alias(c) for c in docs.columns])
+
+
 @dataclass
 class Words:
     """Words of a block, joined by single spaces: word ``i`` is ``data[starts[i]:ends[i]]``."""
