@@ -43,8 +43,10 @@ def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     first = np.concatenate([[0], np.cumsum(counts)])
     begin = np.repeat(words.first[:-1] - first[:-1], counts) + np.arange(first[-1])
     last = np.minimum(begin + shingle, np.repeat(words.first[1:], counts)) - 1
-    raw, digest = words.data.tobytes().lower(), xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(raw[a:b], SEED) for a, b in zip(words.starts[begin].tolist(), words.ends[last].tolist())), np.uint64, len(begin))
+    raw, digest, hashes = words.data.tobytes().lower(), xxhash.xxh64_intdigest, np.zeros(len(begin), np.uint64)
+    for i in range(0, len(begin), 100_000):  # Python's numbers take far more memory than numpy's
+        some = slice(i, i + 100_000)
+        hashes[some] = [digest(raw[a:b], SEED) for a, b in zip(words.starts[begin[some]].tolist(), words.ends[last[some]].tolist())]
     bits = np.zeros((len(block), 64), bool)
     full = np.flatnonzero(counts)
     if len(full):
