@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Text bytes handled at once; it bounds the memory of a task. A longer text is handled alone.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str | int = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -45,6 +45,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str | int = "text", l
             if stop < len(batch):
                 yield joined()
                 waiting, held = [], 0
+                pa.default_memory_pool().release_unused()  # executors count what workers hold on to
             start = stop
     if waiting:
         yield joined()
