@@ -24,6 +24,8 @@ from logsift.llm.texts import Block, map_texts, sums, text_blocks
 
 #: Bytes seen on each side. Windows of up to seven bytes fit a whole number.
 SIDE = 2
+#: Gradient steps that even a small corpus gets.
+LEAST_STEPS = 300
 #: Put around every text, so that its first and last bytes have neighbours.
 EDGE = "\x00" * SIDE
 
@@ -79,7 +81,9 @@ class WindowModel:
         rng = np.random.default_rng(seed)
         values = [self.places, self.hidden, self.out, self.common]
         moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-        steps, step, batch = rounds * -(-len(keys) // 1024), 0, 1024
+        batch, step = 1024, 0
+        rounds = max(rounds, LEAST_STEPS // -(-len(keys) // batch))
+        steps = rounds * -(-len(keys) // batch)
         for _ in range(rounds):
             order = rng.permutation(len(keys))
             for i in range(0, len(order), batch):
