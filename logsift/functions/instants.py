@@ -9,23 +9,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_DATE_TIME = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}")
+#: A date, a time to the second or finer, and a zone: Z or an offset.
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
 def instant_millis(text: str) -> int:
     """Epoch milliseconds of an ISO-8601 date-time with a zone or offset.
 
-    A date alone or a time without a zone is rejected, as Java's
-    ``Instant.parse`` rejects it. Sub-millisecond digits are cut off.
+    A date alone or a time without a zone is rejected. Sub-millisecond digits
+    are cut off. :func:`instant_column` applies the same rule to a column.
     """
-    if not isinstance(text, str) or not _DATE_TIME.match(text):
+    if not isinstance(text, str) or not re.fullmatch(INSTANT, text, re.ASCII):
         raise ValueError(f"not an ISO-8601 date-time: {text!r}")
     try:
         parsed = datetime.fromisoformat(text)
     except ValueError as exc:
         raise ValueError(f"not an ISO-8601 date-time: {text!r}") from exc
-    if parsed.tzinfo is None:
-        raise ValueError(f"instant has no zone or offset: {text!r}")
     return (parsed - _EPOCH) // timedelta(milliseconds=1)
 
 
@@ -43,13 +42,10 @@ def utc_hour(column: Column | str) -> Column:
 
 def is_zoned_instant(column: Column | str) -> Column:
     """Per row: whether the text is an ISO-8601 date-time with a zone or offset."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.call_function("try_reflect", F.lit("java.time.Instant"), F.lit("parse"), col).isNotNull()
+    return instant_column(column).isNotNull()
 
 
 def instant_column(column: Column | str) -> Column:
     """Parse ISO-8601 instant text to a timestamp (null when invalid)."""
     col = F.col(column) if isinstance(column, str) else column
-    parsed = F.call_function("try_reflect", F.lit("java.time.Instant"), F.lit("parse"), col)
-    # Instant.toString is ISO-8601 in UTC with a trailing Z.
-    return F.to_timestamp(parsed)
+    return F.when(col.rlike(INSTANT), col.try_cast("timestamp"))

@@ -28,24 +28,19 @@ def byte_length(column: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """Whether text is exactly one JSON object (RFC 8259) between white space.
 
-    ``try_parse_json`` is strict about the grammar (no NaN, single quotes,
-    leading zeros or trailing commas) but stops after the first value. Parsed
-    as ``[text]``, any text after the object either breaks the array or adds
-    elements, unless it starts by closing the array with ``]``. Only text
-    holding a ``]`` can do that, and only such text is parsed a second time
-    as ``[text,0]``, which then has one element instead of two.
+    Names may repeat. The parser is strict about the grammar but stops after
+    the first value. Parsed as ``[text]``, any text after the object either
+    breaks the array or adds elements, unless it starts by closing the array
+    with ``]``. Only text holding a ``]`` can do that, and only such text is
+    parsed a second time as ``[text,{}]``, which then lacks the last element.
     """
     t = _col(text)
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-    def at(v: Column, i: int) -> Column:
-        return F.call_function("variant_get", v, F.lit(f"$[{i}]"))
-
-    one = F.call_function("try_parse_json", F.concat(F.lit("["), t, F.lit("]")))
-    starts_object = t.rlike("^[ \t\n\r]*[{]")
-    single = at(one, 0).isNotNull() & at(one, 1).isNull()
-    two = F.call_function("try_parse_json", F.concat(F.lit("["), t, F.lit(",0]")))
-    closes_early = F.when(F.instr(t, "]") > 0, at(two, 1).isNull() | at(two, 2).isNotNull()).otherwise(F.lit(False))
-    valid = F.when(
-        starts_object & F.call_function("is_valid_utf8", t) & single, ~closes_early
-    ).otherwise(F.lit(False))
+    def objects(end: str) -> Column:
+        parsed = F.from_json(F.concat(F.lit("["), t, F.lit(end)), "array<map<string,string>>", strict)
+        return F.size(F.filter(parsed, lambda x: x.isNotNull()))
+
+    valid = F.when(t.rlike("^[ \t\n\r]*[{]") & F.call_function("is_valid_utf8", t) & (objects("]") == 1),
+                   F.when(F.instr(t, "]") > 0, objects(",{}]") == 2).otherwise(F.lit(True))).otherwise(F.lit(False))
     return F.coalesce(valid, F.lit(False))

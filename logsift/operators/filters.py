@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,23 +74,38 @@ def typed_fields(value_text: Column | str, schema: T.StructType) -> Column:
     is missing or of another type is null. Names match exactly.
     """
     text = F.col(value_text) if isinstance(value_text, str) else value_text
+    # the parser turns any value into text, so text fields are read with their own type first
+    is_text = [isinstance(f.dataType, T.StringType) for f in schema.fields]
     parsed = F.from_json(
         text,
-        schema,
+        T.StructType([T.StructField(f.name, T.VariantType()) if t else f for f, t in zip(schema.fields, is_text)]),
         {
             "mode": "PERMISSIVE",
             "allowNonNumericNumbers": "false",
             "allowSingleQuotes": "false",
         },
     )
-    return F.when(is_json_object(text), parsed)
+
+    def field(f: T.StructField, as_text: bool) -> Column:
+        value = parsed[f.name]
+        if as_text:
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        return value.alias(f.name)
+
+    return F.when(is_json_object(text), F.struct(*[field(f, t) for f, t in zip(schema.fields, is_text)]))
+
+
+def typed_names(schema: T.StructType, taken: Sequence[str]) -> list[str]:
+    """Column names of typed fields: a field called like a column in ``taken`` becomes ``payload_<name>``."""
+    used = {c.lower() for c in taken}
+    return [f"payload_{f.name}" if f.name.lower() in used else f.name for f in schema.fields]
 
 
 def with_typed_fields(decoded: DataFrame, schema: T.StructType | str) -> DataFrame:
-    """Add the payload's typed fields as columns (nulls for non-objects)."""
+    """Add the payload's typed fields as columns (nulls for non-objects), named by :func:`typed_names`."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     fields = typed_fields("value", schema)
     return decoded.withColumn("_typed", fields).select(
-        *decoded.columns, *[F.col("_typed")[f.name].alias(f.name) for f in schema.fields]
+        *decoded.columns, *[F.col("_typed")[f.name].alias(n) for f, n in zip(schema.fields, typed_names(schema, decoded.columns))]
     )

@@ -18,6 +18,7 @@ beyond that.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,14 @@ from pyspark.sql import functions as F
 
 from logsift.functions.instants import instant_millis, millis_literal
 from logsift.functions.offsets import EARLIEST, LATEST, OffsetSpec, parse_offset_spec
+from logsift.operators.joins import small_side
 from logsift.sources.tables import select_topics, topic_names
 
 log = logging.getLogger(__name__)
 
+#: What to do about partitions without a record at or after a start instant: "skip", "error", or a function of their list.
+IdleAction = str | Callable[[list[tuple[str, int]]], None]
+
 #: Up to this many partitions, bounds become literal predicates on the scan.
 LITERAL_PARTITIONS = 64
 #: Up to this many partitions, bounds are broadcast; one row is ~40 bytes.
@@ -135,17 +140,18 @@ def _named_partitions(log_range: LogRange) -> set[tuple[str, int]]:
     return named
 
 
-def plan_range(records: DataFrame, topics: str, log_range: LogRange, on_idle: str = "skip") -> RangePlan:
+def plan_range(records: DataFrame, topics: str, log_range: LogRange, on_idle: IdleAction = "skip") -> RangePlan:
     """Resolve a range to per-partition offset bounds.
 
     ``records`` must already be limited to ``topics``. Raises ``ValueError``
     when a JSON spec names a topic outside the list or a partition that has no
     stored records. Partitions with nothing at or after a start instant are
     reported; with ``on_idle="error"`` they fail the call, as a broker seek
-    with the default strategy does, and with ``"skip"`` they add nothing.
+    with the default strategy does, and with ``"skip"`` they add nothing. A
+    function gets the list of all of them instead of the log.
     """
-    if on_idle not in ("skip", "error"):
-        raise ValueError("on_idle must be 'skip' or 'error'")
+    if on_idle not in ("skip", "error") and not callable(on_idle):
+        raise ValueError("on_idle must be 'skip', 'error' or a function")
     log_range.validate()
     names = topic_names(topics)
     named = _named_partitions(log_range)
@@ -159,7 +165,7 @@ def plan_range(records: DataFrame, topics: str, log_range: LogRange, on_idle: st
     if len(rows) > BROADCAST_PARTITIONS:
         present = {(r.topic, r.partition) for r in bounds.where(_in_pairs(named)).collect()} if named else set()
         _check_named(named, present)
-        idle = [(r.topic, r.partition) for r in bounds.where("idle").limit(1000).collect()]
+        idle = [(r.topic, r.partition) for r in bounds.where("idle").collect()]
         _report_idle(idle, on_idle)
         kept = bounds.where(F.col("start").isNotNull() & F.col("end").isNotNull())
         return RangePlan(bounds=None, bounds_frame=kept.select("topic", "partition", "start", "end"), idle=idle)
@@ -187,13 +193,15 @@ def _check_named(named: set[tuple[str, int]], present: set[tuple[str, int]]) ->
         raise ValueError(f"offset spec names partitions with no records: {missing}")
 
 
-def _report_idle(idle: list[tuple[str, int]], on_idle: str) -> None:
+def _report_idle(idle: list[tuple[str, int]], on_idle: IdleAction) -> None:
     if not idle:
         return
     if on_idle == "error":
         raise ValueError(f"no record at or after the start instant in partitions {idle}")
-    log.warning("no record at or after the start instant in %d partition(s), skipped: %s",
-                len(idle), idle[:20])
+    if callable(on_idle):
+        on_idle(idle)
+        return
+    log.warning("no record at or after the start instant in %d partition(s), skipped: %s", len(idle), idle)
 
 
 def apply_plan(records: DataFrame, plan: RangePlan) -> DataFrame:
@@ -215,7 +223,7 @@ def apply_plan(records: DataFrame, plan: RangePlan) -> DataFrame:
     spark = records.sparkSession
     b = spark.createDataFrame(plan.bounds, "_b_topic string, _b_part int, _b_start long, _b_end long")
     joined = records.join(
-        F.broadcast(b),
+        small_side(b),
         (records["topic"] == b["_b_topic"])
         & (records["partition"] == b["_b_part"])
         & (records["offset"] >= b["_b_start"])
@@ -255,7 +263,7 @@ def offset_ranges_predicate(bounds: list[tuple[str, int, int, int]]) -> Column:
 
 
 def read_range(records: DataFrame, topics: str, log_range: LogRange | None = None,
-               on_idle: str = "skip") -> DataFrame:
+               on_idle: IdleAction = "skip") -> DataFrame:
     """Records of ``topics`` inside ``log_range`` (copies not yet removed)."""
     rng = log_range or LogRange()
     selected = select_topics(records, topics)

@@ -143,7 +143,7 @@ def resolve_request_offsets(requests: DataFrame, snapshots: DataFrame) -> DataFr
     specs = requests.where(F.coalesce(ok, F.lit(False))).select("request_id", parsed.alias("_spec"))
     per_topic = specs.select("request_id", F.explode("_spec").alias("topic", "_parts"))
     entries = per_topic.select("request_id", "topic", F.explode("_parts").alias("_part", "requested"))
-    rows = entries.select("request_id", "topic", F.col("_part").cast("int").alias("partition"), "requested")
+    rows = entries.select("request_id", "topic", F.col("_part").try_cast("int").alias("partition"), "requested")
     latest = latest_offset_snapshot(snapshots).select("topic", "partition", "log_start_offset", "log_end_offset")
     joined = rows.join(latest, ["topic", "partition"], "left")
     resolved = (F.when(F.col("requested") >= 0, F.col("requested"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift import sinks
-from logsift.operators.joins import small_side
 from logsift.operators.ranges import BROADCAST_PARTITIONS, LogRange, RangePlan, apply_plan, partition_bounds
 from logsift.operators.records import decode, distinct_records
 from logsift.plans.search import search_records
@@ -88,38 +87,29 @@ def backup_offset_slice_jsonl(spark: SparkSession, data_dir: str, topic: str = "
 
 
 def backup_all_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Back up every catalog topic, each whole, into its own folder, in one pass.
+    """Back up every catalog topic, each whole, into the folder of its name under ``out_dir``.
 
-    One write partitions the records by topic, so each topic lands in the
-    folder ``folder_topic=<topic>`` under ``out_dir``. Catalog topics without
-    records get an empty folder with the schema; records of topics outside
-    the catalog are not written. The catalog is a handful of rows, so it is
-    broadcast, after a row count proves it small, to select the records.
+    Only these folders are replaced; others beside them stay. A topic's rows
+    are selected in the scan. Catalog topics without records get an empty
+    folder with the schema; records of topics outside the catalog are not
+    written. The catalog has a row per topic, whose names the driver lists.
     """
     base = sinks.require_path(out_dir or fresh_folder(spark, "backup-all"))
-    catalog = read_table(spark, data_dir, "topics").select("topic").distinct()
     records = read_records(spark, data_dir)
-    kept = records.join(small_side(catalog), "topic", "left_semi")
-    rows = distinct_records(decode(raw_records(kept)))
-    (rows.withColumn("folder_topic", F.col("topic"))
-         .write.mode("overwrite").partitionBy("folder_topic").parquet(base))
-    written = {r.folder_topic for r in
-               spark.read.schema(_folder_schema()).parquet(base).select("folder_topic").distinct().collect()}
-    empty = spark.createDataFrame([], DECODED_SCHEMA)
-    for r in catalog.collect():
-        if r.topic not in written:
-            empty.write.mode("overwrite").parquet(f"{base}/folder_topic={_escape(r.topic)}")
-    return spark.read.schema(_folder_schema()).parquet(base).select("folder_topic", *RECORD_COLUMNS)
-
-
-def _folder_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(list(DECODED_SCHEMA.fields) + [T.StructField("folder_topic", T.StringType())])
+    sinks.refuse_own_input(records, base)
+    found = None
+    for row in read_table(spark, data_dir, "topics").select("topic").distinct().orderBy("topic").collect():
+        rows = distinct_records(decode(raw_records(records.where(F.col("topic") == row.topic))))
+        folder = sinks.write_parquet(rows, f"{base}/{_escape(row.topic)}")
+        copy = spark.read.schema(DECODED_SCHEMA).parquet(folder).select(F.lit(row.topic).alias("folder_topic"), *RECORD_COLUMNS)
+        found = copy if found is None else found.union(copy)
+    if found is None:
+        return spark.createDataFrame([], DECODED_SCHEMA).select(F.lit("").alias("folder_topic"), *RECORD_COLUMNS)
+    return found
 
 
 def _escape(name: str) -> str:
-    """Escape a partition folder value the way Spark names partition folders."""
+    """A topic's name as a folder name: signs that paths give a meaning are written as ``%`` and their code."""
     out = []
     for ch in name:
         if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:

@@ -67,7 +67,7 @@ def pending_spans(records: DataFrame, history: DataFrame, snapshots: DataFrame)
 
     One aggregate over the narrow offset column of the records, one over the
     run history and one over the snapshots; the result has one row per
-    partition, collected with a bound.
+    log partition, which a broker's own metadata holds in memory too.
     """
     stored = records.groupBy("topic", "partition").agg(
         F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi"))
@@ -77,10 +77,7 @@ def pending_spans(records: DataFrame, history: DataFrame, snapshots: DataFrame)
     spans = (stored.join(done, ["topic", "partition"], "left").join(ends, ["topic", "partition"], "left")
              .select("topic", "partition", F.coalesce("done", "lo").alias("resume"),
                      F.coalesce("end", "hi").alias("end")))
-    rows = spans.limit(SMALL_ROWS + 1).collect()
-    if len(rows) > SMALL_ROWS:
-        raise ValueError(f"more than {SMALL_ROWS} partitions; back up topics separately")
-    return sorted(PartitionSpan(r.topic, r.partition, r.resume, r.end) for r in rows)
+    return sorted(PartitionSpan(r.topic, r.partition, r.resume, r.end) for r in spans.collect())
 
 
 def next_run_id(history: DataFrame) -> int:

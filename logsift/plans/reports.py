@@ -193,10 +193,15 @@ def backup_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs_ops.backup_coverage_gaps(_records(spark, data_dir), read_table(spark, data_dir, "backup_runs"))
 
 
-def validate_search_requests(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Check each request; invalid ones go to a quarantine folder with their reason."""
+def validate_search_requests(spark: SparkSession, data_dir: str, quarantine: str | None = None,
+                             accepted: str | None = None) -> DataFrame:
+    """Check each request; invalid ones go to a quarantine folder with their reason.
+
+    Valid ones go to the folder ``accepted`` with defaults filled in.
+    """
     requests = read_table(spark, data_dir, "search_requests")
-    request_ops.quarantine_invalid(requests, quarantine or fresh_folder(spark, "quarantine"))
+    valid = request_ops.quarantine_invalid(requests, quarantine or fresh_folder(spark, "quarantine"))
+    valid.write.mode("overwrite").parquet(accepted or fresh_folder(spark, "accepted-requests"))
     return request_ops.validate_requests(requests)
 
 

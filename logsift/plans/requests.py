@@ -13,8 +13,9 @@ columns, and all requests are matched against the records in one join:
    inside each task so every pattern is compiled once per task.
 
 A request that the broker would reject (a spec naming an unknown partition
-or a topic it does not read, or a start instant after every record of a
-partition) is reported with a status instead of a count.
+or a topic it does not read) is reported with a status instead of a count.
+Partitions without a record at or after a start instant add nothing, as in a
+single search, and are counted in ``idle_partitions``.
 """
 
 from __future__ import annotations
@@ -95,9 +96,7 @@ def run_requests(requests: DataFrame, records: DataFrame, snapshots: DataFrame)
     idle = F.col("from_ts").isNotNull() & F.col("_seek_from").isNull()
     bounds = materialize(bounded.select("request_id", *PARTITION, start.alias("start"), end.alias("end"),
                                         idle.alias("idle"), "key_regex", "value_regex"))
-    problems = _spec_problems(valid, stats).unionByName(
-        bounds.where("idle").select("request_id", F.lit("no record at or after the start instant").alias("status")))
-    status = problems.groupBy("request_id").agg(F.min("status").alias("status"))
+    status = _spec_problems(valid, stats).groupBy("request_id").agg(F.min("status").alias("status"))
     readable = bounds.where(F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("start") < F.col("end")))
     hits = None
     for group in _pattern_groups(readable):
@@ -107,17 +106,19 @@ def run_requests(requests: DataFrame, records: DataFrame, snapshots: DataFrame)
     behind = (bounds.select("request_id", *PARTITION).join(stats, PARTITION).join(ends, PARTITION)
               .where(F.col("hi") < F.col("log_end_offset")).groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("_behind")))
+    idle_parts = bounds.where("idle").groupBy("request_id").agg(F.count(F.lit(1)).alias("_idle"))
     out = valid.select("request_id").join(status, "request_id", "left")
     if hits is not None:
         out = out.join(hits, "request_id", "left")
     else:
         out = out.withColumn("_n", F.lit(None).cast("long"))
-    out = out.join(behind, "request_id", "left")
+    out = out.join(behind, "request_id", "left").join(idle_parts, "request_id", "left")
     return out.select(
         "request_id",
         F.coalesce("status", F.lit("ok")).alias("status"),
         F.when(F.col("status").isNull(), F.coalesce("_n", F.lit(0))).cast("long").alias("matches"),
         F.coalesce("_behind", F.lit(0)).cast("long").alias("stored_behind"),
+        F.coalesce("_idle", F.lit(0)).cast("long").alias("idle_partitions"),
     )
 
 
@@ -138,13 +139,12 @@ def _pattern_groups(readable: DataFrame) -> list[tuple[list[str], list[str], dic
     values: list[str] = []
     topics: dict = {}
     for row in sorted(pairs, key=lambda r: (r.key_regex or "", r.value_regex or "")):
-        new_k = [row.key_regex] if row.key_regex is not None and row.key_regex not in keys else []
-        new_v = [row.value_regex] if row.value_regex is not None and row.value_regex not in values else []
-        if len(keys) + len(new_k) > PATTERNS_PER_PASS or len(values) + len(new_v) > PATTERNS_PER_PASS:
+        if len({*keys, row.key_regex} - {None}) > PATTERNS_PER_PASS or len({*values, row.value_regex} - {None}) > PATTERNS_PER_PASS:
             groups.append((keys, values, topics))
             keys, values, topics = [], [], {}
-        keys += new_k
-        values += new_v
+        for known, pattern in ((keys, row.key_regex), (values, row.value_regex)):
+            if pattern is not None and pattern not in known:
+                known.append(pattern)
         for which, pattern in (("k", row.key_regex), ("v", row.value_regex)):
             topics.setdefault((which, pattern), set()).update(row.topics)
         topics.setdefault(("pair", row.key_regex, row.value_regex), True)
@@ -206,7 +206,7 @@ def _spec_problems(valid: DataFrame, stats: DataFrame) -> DataFrame:
         spec = valid.where(F.col(ts).isNull()).select(
             "request_id", "topic", F.explode(spec_entries(F.col(which))).alias("_t", "_parts"))
         entries = spec.select("request_id", "topic", "_t", F.explode("_parts").alias("_p", "_o"))
-        named = entries.select("request_id", F.col("_t").alias("spec_topic"), F.col("_p").cast("int").alias("partition"),
+        named = entries.select("request_id", F.col("_t").alias("spec_topic"), F.col("_p").try_cast("int").alias("partition"),
                                F.array_contains(F.transform(F.split("topic", ","), lambda x: F.trim(x)), F.col("_t"))
                                .alias("read"))
         rows = named if rows is None else rows.unionByName(named)

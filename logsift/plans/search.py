@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift import sinks
-from logsift.operators.filters import filter_records, keep_matching_headers, with_typed_fields
+from logsift.operators.filters import filter_records, keep_matching_headers, typed_names, with_typed_fields
 from logsift.operators.ranges import LogRange, read_range
 from logsift.operators.records import decode, distinct_records
-from logsift.schemas import RECORD_KEY
+from logsift.schemas import RECORD_COLUMNS, RECORD_KEY
 from logsift.session import fresh_folder
 from logsift.sources.tables import raw_records, read_records, select_topics
 
@@ -142,7 +142,8 @@ def preview_limit(spark: SparkSession, data_dir: str, topic: str = "payments",
                   key_regex: str = "^acct-0", limit: int | None = 20) -> DataFrame:
     """At most ``limit`` matching records (default 50), in no set order."""
     n = sinks.check_limit(limit)
-    return search_records(read_records(spark, data_dir), topic, key_regex=key_regex).limit(n)
+    matches = search_records(read_records(spark, data_dir), topic, key_regex=key_regex)
+    return sinks.preview_rows(matches, n)
 
 
 def sink_console(spark: SparkSession, data_dir: str, topic: str = "raw-blobs",
@@ -251,6 +252,6 @@ def search_headers_json(spark: SparkSession, data_dir: str, topic: str = "paymen
     stored = select_topics(read_records(spark, data_dir), topic)
     kept = keep_matching_headers(stored, header_key, header_regex)
     typed = with_typed_fields(decode(kept, keep=("header_value",)), schema)
-    names = [f.name for f in T.StructType.fromDDL(schema).fields]
+    names = typed_names(T.StructType.fromDDL(schema), RECORD_COLUMNS)
     return distinct_records(typed.where(F.expr(condition))).select(
         *RECORD_KEY, "timestamp", "key", "value", "header_value", *names)

@@ -7,6 +7,7 @@ file system path named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         # A single-machine session has no shared folder; a local one will do.
         root = tempfile.mkdtemp(prefix="logsift-")
         spark.sparkContext.setCheckpointDir(root)

@@ -36,7 +36,7 @@ def require_path(path: str | None) -> str:
     return str(path).rstrip("/")
 
 
-def _refuse_own_input(df: DataFrame, path: str) -> None:
+def refuse_own_input(df: DataFrame, path: str) -> None:
     """Refuse to overwrite a folder that holds the files being read.
 
     Spark would delete the input before reading it and then fail.
@@ -59,21 +59,28 @@ def console_report(matches: DataFrame, limit: int | None = DEFAULT_LIMIT,
                    out: Callable[[str], None] = print, ordered: bool = True) -> DataFrame:
     """Print the exact total, then up to ``limit`` matches untruncated.
 
-    Two actions: a count of all matches, then a bounded preview. With
-    ``ordered`` the preview takes the first rows by record position, which
-    Spark runs as a top-k per task rather than a sort of all matches.
-    Returns the printed rows with a ``total`` column. Writes no files.
+    A count of all matches, then a bounded preview. With ``ordered`` the
+    preview takes the first rows by record position. Positions are picked
+    first, so only the payloads of printed rows are gathered. Returns the
+    printed rows as stored, bytes that aren't UTF-8 included, with a ``total``
+    column. Writes no files.
     """
     n = check_limit(limit)
     total = match_total(matches)
     out(f"total matches: {total}")
-    preview = matches.orderBy(*RECORD_KEY) if ordered else matches
-    rows = preview.limit(n).collect() if n > 0 else []
-    for row in rows:
+    shown = preview_rows(matches, n, ordered)
+    for row in shown.collect():
         out(" | ".join("null" if v is None else str(v) for v in row))
-    schema = T.StructType(list(matches.schema.fields) + [T.StructField("total", T.LongType(), False)])
-    spark = matches.sparkSession
-    return spark.createDataFrame([tuple(r) + (total,) for r in rows], schema)
+    return shown.withColumn("total", F.lit(total).cast("long"))
+
+
+def preview_rows(matches: DataFrame, n: int, ordered: bool = False) -> DataFrame:
+    """At most ``n`` matches, read back by their positions in the log."""
+    places = matches.select(*RECORD_KEY)
+    picked = (places.orderBy(*RECORD_KEY) if ordered else places).limit(n).collect()
+    chosen = matches.sparkSession.createDataFrame(picked, places.schema)
+    rows = matches.join(F.broadcast(chosen), RECORD_KEY, "left_semi")
+    return (rows.orderBy(*RECORD_KEY) if ordered else rows).limit(n)
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
@@ -82,7 +89,7 @@ def write_parquet(df: DataFrame, path: str) -> str:
     An empty result still writes a readable folder with the schema.
     """
     target = require_path(path)
-    _refuse_own_input(df, target)
+    refuse_own_input(df, target)
     df.write.mode("overwrite").parquet(target)
     return target
 
@@ -95,7 +102,7 @@ def write_jsonl(df: DataFrame, path: str) -> str:
     written as U+FFFD.
     """
     target = require_path(path)
-    _refuse_own_input(df, target)
+    refuse_own_input(df, target)
     (df.write.mode("overwrite")
        .option("timestampFormat", JSON_TIME_FORMAT)
        .option("timeZone", "UTC")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,11 +51,13 @@ def backup_stream_to_parquet(stream: DataFrame, topic: str, out_dir: str, checkp
                   "backup-to-parquet")
 
 
-def _merge_batch(batch: DataFrame, batch_id: int, archive: str) -> None:
+def _merge_batch(batch: DataFrame, batch_id: int, archive: str, checkpoint: str) -> None:
+    # Batch numbers start anew with each checkpoint, whose own id keeps the batches of different streams apart.
+    stream = json.loads(batch.sparkSession.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
     # The merge reads the batch twice (its offset spans, then its rows), so keep it once.
     batch.persist()
     try:
-        merge_into_archive(batch, archive, batch=str(batch_id))
+        merge_into_archive(batch, archive, batch=f"{stream}-{batch_id}")
     finally:
         batch.unpersist()
 
@@ -61,7 +65,7 @@ def _merge_batch(batch: DataFrame, batch_id: int, archive: str) -> None:
 def dedupe_stream_to_archive(stream: DataFrame, archive: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
     """Upsert each micro-batch of stored records into a keyed archive."""
-    return _start(stream, lambda b, i: _merge_batch(b, i, archive), checkpoint, available_now,
+    return _start(stream, lambda b, i: _merge_batch(b, i, archive, checkpoint), checkpoint, available_now,
                   "dedupe-archive")
 
 

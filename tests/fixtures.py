@@ -17,9 +17,9 @@ def three_messages(spark):
     """Three keyed JSON messages over two partitions of topic demo."""
     t = dt.datetime(2026, 1, 1, tzinfo=UTC)
     rows = [
-        (b"alice", b'{"status":"ok"}', "demo", 0, 1, t),
-        (b"bob", b'{"status":"failed"}', "demo", 1, 2, t),
-        (b"carol", b'{"status":"ok"}', "demo", 0, 3, t),
+        (b"gate-7", b'{"state":"open","lane":2}', "demo", 0, 11, t),
+        (b"gate-9", b'{"state":"stuck","lane":1}', "demo", 1, 4, t),
+        (b"gate-12", b'{"state":"open","lane":3}', "demo", 0, 15, t),
     ]
     return spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
                                        "timestamp timestamp")

@@ -92,7 +92,7 @@ def test_backup_of_all_topics_follows_the_catalog(spark, folder, stored, scratch
     want = {k for k in _distinct(stored) if k[0] in catalog}
     assert sorted((r.folder_topic, r.partition, r.offset) for r in got) == sorted(want)
     assert all(r.folder_topic == r.topic for r in got)
-    folders = {name.split("=", 1)[1] for name in os.listdir(f"{scratch}/all") if name.startswith("folder_topic=")}
+    folders = set(os.listdir(f"{scratch}/all"))
     assert len(folders) == len(catalog)
 
 

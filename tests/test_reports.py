@@ -155,8 +155,7 @@ def test_run_requests_match_single_searches(spark):
         rng = LogRange(start_offsets=req.from_offset, end_offsets=req.to_offset, start_time=req.from_ts,
                        end_time=req.to_ts)
         try:
-            n = search_records(records, req.topic, rng, req.key_regex, req.value_regex, req.partition,
-                               on_idle="error").count()
+            n = search_records(records, req.topic, rng, req.key_regex, req.value_regex, req.partition).count()
         except ValueError:
             n = None
         row = got[req.request_id]

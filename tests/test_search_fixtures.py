@@ -15,11 +15,11 @@ def keys(df):
     return sorted(r.key for r in df.collect())
 
 
-def test_decode_keeps_three_rows_and_two_values(spark):
+def test_decode_keeps_rows_and_values(spark):
     decoded = decode(three_messages(spark), "raw")
     assert decoded.columns == ["topic", "partition", "offset", "timestamp", "key", "value"]
     assert decoded.count() == 3
-    assert {r.value for r in decoded.collect()} == {'{"status":"ok"}', '{"status":"failed"}'}
+    assert {r.value for r in decoded.collect()} == {'{"state":"open","lane":2}', '{"state":"stuck","lane":1}', '{"state":"open","lane":3}'}
     assert decoded.schema["key"].dataType.simpleString() == "string"
 
 
@@ -38,20 +38,20 @@ def test_format_never_changes_rows(spark):
     assert sorted(decode(raw, "raw").collect()) == sorted(decode(raw, "JSON").collect())
 
 
-def test_value_regex_finds_bob(spark):
-    assert keys(filter_records(decode(three_messages(spark)), value_regex='.*"failed".*')) == ["bob"]
+def test_value_regex_finds_one(spark):
+    assert keys(filter_records(decode(three_messages(spark)), value_regex='.*"stuck".*')) == ["gate-9"]
 
 
 def test_partition_zero_is_a_real_filter(spark):
-    assert keys(filter_records(decode(three_messages(spark)), partition=0)) == ["alice", "carol"]
+    assert keys(filter_records(decode(three_messages(spark)), partition=0)) == ["gate-12", "gate-7"]
 
 
 def test_partition_and_value_regex(spark):
-    assert len(keys(filter_records(decode(three_messages(spark)), value_regex='.*"ok".*', partition=0))) == 2
+    assert len(keys(filter_records(decode(three_messages(spark)), value_regex='.*"open".*', partition=0))) == 2
 
 
 def test_filters_are_anded_not_ored(spark):
-    assert keys(filter_records(decode(three_messages(spark)), value_regex="failed", partition=0)) == []
+    assert keys(filter_records(decode(three_messages(spark)), value_regex="stuck", partition=0)) == []
 
 
 def test_no_filter_keeps_everything(spark):
@@ -116,4 +116,4 @@ def test_search_removes_copies(spark):
     raw = three_messages(spark)
     doubled = raw.unionByName(raw)
     assert search_records(doubled, "demo").count() == 3
-    assert search_records(doubled, "demo", value_regex="ok").count() == 2
+    assert search_records(doubled, "demo", value_regex="open").count() == 2
