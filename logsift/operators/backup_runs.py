@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.ordered import DEFAULT_WIDTH, running_aggregate
 from logsift.schemas import RECORD_KEY
+from logsift.session import materialize
 
 PARTITION = ["topic", "partition"]
 
@@ -36,7 +37,8 @@ def backup_run_health(runs: DataFrame) -> DataFrame:
 
 
 def _stored_offsets(records: DataFrame) -> DataFrame:
-    return records.select(*RECORD_KEY).distinct()
+    """Positions of all records, written once because every sweep reads them again."""
+    return materialize(records.select(*RECORD_KEY).distinct())
 
 
 def verify_backup_row_counts(records: DataFrame, runs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -87,8 +89,8 @@ def backup_coverage_gaps(records: DataFrame, runs: DataFrame, width: int = DEFAU
                                               F.lit(0).cast("long").alias("w"), F.lit(1).alias("kind"))
     depth = running_aggregate(events.unionByName(offsets), PARTITION, "pos", "w", "sum", "depth",
                               width=width, tie_cols=["kind"]).where(F.col("kind") == 1)
-    flagged = depth.select(*PARTITION, F.col("pos").alias("offset"),
-                           (F.col("depth") > 0).cast("long").alias("covered"))
+    flagged = materialize(depth.select(*PARTITION, F.col("pos").alias("offset"),
+                                       (F.col("depth") > 0).cast("long").alias("covered")))
     labelled = running_aggregate(flagged, PARTITION, "offset", "covered", "sum", "span", width=width)
     return (labelled.where(F.col("covered") == 0)
             .groupBy(*PARTITION, "span")

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.operators.ranges import BROADCAST_PARTITIONS, RangePlan, apply_plan
+from logsift.operators.joins import small_side
+from logsift.operators.ranges import RangePlan, apply_plan, fixed_plan
+from logsift.operators.records import distinct_records
 from logsift.schemas import RECORD_KEY, STORED_COLUMNS, STORED_SCHEMA
+from logsift.session import materialize
 
 ARCHIVE_SCHEMA = T.StructType(list(STORED_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
 
@@ -46,6 +49,19 @@ def compacted_snapshot(records: DataFrame) -> DataFrame:
         "partition", "offset")
 
 
+def without_deleted_keys(records: DataFrame, compacted: list[str]) -> DataFrame:
+    """Every stored record once, without the values of keys that a compacted topic has deleted.
+
+    Tombstones stay, so that later copies delete these keys too, as do records
+    without a key and those of topics that aren't in ``compacted``.
+    """
+    compact = F.col("topic").isin(compacted)
+    deleted = materialize(deciding_records(records.where(compact)).where(F.col("value").isNull()).select("topic", "key"))
+    erasable = compact & F.col("key").isNotNull() & F.col("value").isNotNull()
+    live = records.where(erasable).join(small_side(deleted), ["topic", "key"], "left_anti")
+    return distinct_records(live.select(*STORED_COLUMNS).union(records.where(~erasable).select(*STORED_COLUMNS)))
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet folder exists (a missing path fails analysis)."""
     try:
@@ -87,12 +103,8 @@ def merge_into_archive(stored: DataFrame, archive: str, batch: str | None = None
 
 def _offset_spans(records: DataFrame) -> RangePlan:
     """Per (topic, partition) of ``records``: ``[lowest, highest + 1)`` as a range plan."""
-    spans = records.groupBy("topic", "partition").agg(
-        F.min("offset").alias("start"), (F.max("offset") + 1).alias("end"))
-    rows = spans.limit(BROADCAST_PARTITIONS + 1).collect()
-    if len(rows) > BROADCAST_PARTITIONS:
-        return RangePlan(bounds=None, bounds_frame=spans)
-    return RangePlan(bounds=sorted((r.topic, r.partition, r.start, r.end) for r in rows))
+    return fixed_plan(records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("start"), (F.max("offset") + 1).alias("end")))
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -62,3 +62,19 @@ def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_col: str,
     else:
         total = F.least(F.col("_carry"), part)
     return joined.withColumn(out, total).drop("_val", "_bkt", "_carry")
+
+
+def aggregate_below(points: DataFrame, marks: DataFrame, group_cols: Sequence[str], value: Column, how: str, out: str,
+                    width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out`` to ``marks``: per group, the ``how`` of ``value`` over the points with a lower ``pos``.
+
+    Both sides have the group columns and a whole number ``pos``. Marks are
+    merged into the points, ahead of those at the same position, and read the
+    running aggregate off there, so no mark is paired with every point.
+    """
+    groups = list(group_cols)
+    others = [c for c in marks.columns if c not in (*groups, "pos")]
+    stream = points.select(*groups, "pos", value.alias("_value"), F.lit(1).alias("_kind")).unionByName(
+        marks.select(*groups, "pos", F.struct(*others).alias("_mark"), F.lit(0).alias("_kind")), allowMissingColumns=True)
+    read = running_aggregate(stream, groups, "pos", "_value", how, out, width=width, tie_cols=["_kind"])
+    return read.where(F.col("_kind") == 0).select(*groups, "pos", "_mark.*", out)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from logsift.functions.instants import instant_millis, millis_literal
 from logsift.functions.offsets import EARLIEST, LATEST, OffsetSpec, parse_offset_spec
 from logsift.operators.joins import small_side
+from logsift.session import materialize
 from logsift.sources.tables import select_topics, topic_names
 
 log = logging.getLogger(__name__)
@@ -180,6 +181,14 @@ def plan_range(records: DataFrame, topics: str, log_range: LogRange, on_idle: Id
     return RangePlan(bounds=kept, idle=idle)
 
 
+def fixed_plan(bounds: DataFrame) -> RangePlan:
+    """A plan from ``(topic, partition, start, end)`` rows as they are now, whatever the log gains later."""
+    rows = bounds.limit(BROADCAST_PARTITIONS + 1).collect()
+    if len(rows) > BROADCAST_PARTITIONS:
+        return RangePlan(bounds=None, bounds_frame=materialize(bounds))
+    return RangePlan(bounds=sorted((r.topic, r.partition, r.start, r.end) for r in rows))
+
+
 def _in_pairs(pairs: set[tuple[str, int]]) -> Column:
     cond = F.lit(False)
     for topic, part in pairs:

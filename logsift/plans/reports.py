@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logsift import sinks
 from logsift.operators import backup_runs as runs_ops
-from logsift.operators import broker, positions, requests as request_ops, summaries
-from logsift.operators.compaction import compacted_snapshot, merge_into_archive, read_archive
+from logsift.operators import broker, patterns, positions, requests as request_ops, summaries
+from logsift.operators.compaction import compacted_snapshot, merge_into_archive, read_archive, without_deleted_keys
+from logsift.operators.consumers import resume_positions
 from logsift.functions.payload import is_json_object
 from logsift.operators.filters import with_typed_fields
 from logsift.operators.records import decode
@@ -117,6 +119,30 @@ def compacted_topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted_snapshot(records)
 
 
+def erase_deleted_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the archive anew without the old values of keys that compacted topics have deleted."""
+    compacted = _catalog_topics(spark, data_dir, F.col("cleanup_policy") == "compact")
+    purged = without_deleted_keys(_records(spark, data_dir), compacted)
+    return sinks.read_parquet(spark, sinks.write_parquet(purged, out_dir or fresh_folder(spark, "purged-archive")))
+
+
+def log_pattern_summary(spark: SparkSession, data_dir: str, topic: str = "app-logs") -> DataFrame:
+    """Patterns of a topic's messages that ignore numbers, times and ids."""
+    return patterns.log_patterns(select_topics(_records(spark, data_dir), topic))
+
+
+def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path of the JSON topics with its types and how many records have it."""
+    json_topics = _catalog_topics(spark, data_dir, F.lower(F.trim("payload_format")) == "json")
+    return patterns.json_field_inventory(_records(spark, data_dir).where(F.col("topic").isin(json_topics)))
+
+
+def resume_consumers_after_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each consumer group resumes in the log that was replayed from a backup."""
+    return resume_positions(_records(spark, data_dir), read_table(spark, data_dir, "restored_records"),
+                            read_table(spark, data_dir, "consumer_offsets"))
+
+
 def merge_backup_copies(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
     """Merge the stored copies into an archive holding each record once."""
     target = archive or fresh_folder(spark, "archive")

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift import sinks
+from logsift.functions.regex import contains_match
+from logsift.operators.broker import latest_offset_snapshot, stored_ends
+from logsift.operators.context import with_context
 from logsift.operators.filters import filter_records, keep_matching_headers, typed_names, with_typed_fields
-from logsift.operators.ranges import LogRange, read_range
+from logsift.operators.ranges import LogRange, apply_plan, fixed_plan, read_range
 from logsift.operators.records import decode, distinct_records
 from logsift.schemas import RECORD_COLUMNS, RECORD_KEY
 from logsift.session import fresh_folder
-from logsift.sources.tables import raw_records, read_records, select_topics
+from logsift.sources.tables import raw_records, read_records, read_table, select_topics
 
 
 def search_records(records: DataFrame, topics: str, log_range: LogRange | None = None,
@@ -160,6 +163,28 @@ def search_console(spark: SparkSession, data_dir: str, topic: str = "payments",
     return sinks.console_report(matches, limit).withColumnRenamed("total", "total_matches")
 
 
+def search_live_topic(spark: SparkSession, data_dir: str, topic: str = "app-logs", value_regex: str = "(?i)failed",
+                      limit: int | None = 50) -> DataFrame:
+    """Search a topic that is still written to: only records below its ends before the search count.
+
+    A partition ends at its newest broker snapshot, or past its last stored
+    record if it has none.
+    """
+    records = select_topics(read_records(spark, data_dir), topic)
+    snapshots = latest_offset_snapshot(select_topics(read_table(spark, data_dir, "partition_offsets"), topic))
+    ends = stored_ends(records).join(snapshots, ["topic", "partition"], "full_outer").select(
+        "topic", "partition", F.lit(0).cast("long").alias("start"), F.coalesce("log_end_offset", "stored_end").alias("end"))
+    matches = search_records(apply_plan(records, fixed_plan(ends)), topic, value_regex=value_regex)
+    return sinks.console_report(matches, limit).withColumnRenamed("total", "total_matches")
+
+
+def search_with_context(spark: SparkSession, data_dir: str, topic: str = "app-logs", value_regex: str = "payment failed",
+                        before: int = 3, after: int = 3) -> DataFrame:
+    """Matches of a value pattern with the records just before and after each in its partition."""
+    records = select_topics(read_records(spark, data_dir), topic)
+    return with_context(records, contains_match(F.col("value").cast("string"), value_regex), before, after)
+
+
 def sink_parquet(spark: SparkSession, data_dir: str, topic: str = "audit-events",
                  value_regex: str = '"action":"delete"', limit: int | None = 1,
                  out_dir: str | None = None) -> DataFrame:

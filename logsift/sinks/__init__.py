@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from logsift.functions.payload import is_json_object
 from logsift.schemas import DECODED_SCHEMA, RECORD_KEY
+from logsift.session import materialize
 
 DEFAULT_LIMIT = 50
 #: JSON Lines times: ISO-8601 in UTC with milliseconds, e.g. 2026-03-01T00:00:07.179Z
@@ -59,24 +60,26 @@ def console_report(matches: DataFrame, limit: int | None = DEFAULT_LIMIT,
                    out: Callable[[str], None] = print, ordered: bool = True) -> DataFrame:
     """Print the exact total, then up to ``limit`` matches untruncated.
 
-    A count of all matches, then a bounded preview. With ``ordered`` the
-    preview takes the first rows by record position. Positions are picked
-    first, so only the payloads of printed rows are gathered. Returns the
-    printed rows as stored, bytes that aren't UTF-8 included, with a ``total``
-    column. Writes no files.
+    The positions of all matches are found in one read. Total and preview both
+    come from them, so they agree while records still arrive, and only the
+    payloads of printed rows are gathered. With ``ordered`` the preview takes
+    the first rows by record position. Returns the printed rows as stored,
+    bytes that aren't UTF-8 included, with a ``total`` column. Writes no
+    result files.
     """
     n = check_limit(limit)
-    total = match_total(matches)
+    places = materialize(matches.select(*RECORD_KEY))
+    total = match_total(places)
     out(f"total matches: {total}")
-    shown = preview_rows(matches, n, ordered)
+    shown = preview_rows(matches, n, ordered, places)
     for row in shown.collect():
         out(" | ".join("null" if v is None else str(v) for v in row))
     return shown.withColumn("total", F.lit(total).cast("long"))
 
 
-def preview_rows(matches: DataFrame, n: int, ordered: bool = False) -> DataFrame:
-    """At most ``n`` matches, read back by their positions in the log."""
-    places = matches.select(*RECORD_KEY)
+def preview_rows(matches: DataFrame, n: int, ordered: bool = False, places: DataFrame | None = None) -> DataFrame:
+    """At most ``n`` matches, read back by their positions in the log (``places``, where they are known)."""
+    places = matches.select(*RECORD_KEY) if places is None else places
     picked = (places.orderBy(*RECORD_KEY) if ordered else places).limit(n).collect()
     chosen = matches.sparkSession.createDataFrame(picked, places.schema)
     rows = matches.join(F.broadcast(chosen), RECORD_KEY, "left_semi")

@@ -13,7 +13,7 @@ from tests.conftest import data_root
 from tests.helpers import duck_rows, norm_rows
 
 SQL_DIR = os.path.join(os.path.dirname(reports.__file__))
-TABLES = ["records", "topics", "partition_offsets", "backup_runs", "search_requests"]
+TABLES = ["records", "topics", "partition_offsets", "backup_runs", "search_requests", "restored_records", "consumer_offsets"]
 JOB_MODULES = [search, backup, incremental, reports, streams]
 
 
