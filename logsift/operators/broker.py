@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.joins import small_side
 from logsift.schemas import RECORD_KEY
+from logsift.session import materialize
 
 PARTITION = ["topic", "partition"]
 
@@ -53,13 +54,12 @@ def retention_loss_check(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Partitions whose stored start lies below the broker's retained start.
 
     ``lost`` counts distinct stored offsets below the broker start. The
-    per-partition starts are joined to the records, which adaptive execution
-    broadcasts once their measured size is small; the count is then a hash
-    aggregate over record keys.
+    per-partition starts are broadcast to the records while they are few; the
+    count is then a hash aggregate over record keys.
     """
-    starts = latest_offset_snapshot(snapshots).where(F.col("log_start_offset").isNotNull()) \
-        .select(*PARTITION, F.col("log_start_offset").alias("broker_start"))
-    below = (records.select(*RECORD_KEY).join(starts, PARTITION)
+    starts = materialize(latest_offset_snapshot(snapshots).where(F.col("log_start_offset").isNotNull())
+                         .select(*PARTITION, F.col("log_start_offset").alias("broker_start")))
+    below = (records.select(*RECORD_KEY).join(small_side(starts), PARTITION)
              .where(F.col("offset") < F.col("broker_start"))
              .select(*RECORD_KEY, "broker_start").distinct()
              .groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("lost")))

@@ -9,6 +9,7 @@ from logsift.functions.instants import instant_millis, millis_literal, utc_hour
 from logsift.operators.ordered import DEFAULT_WIDTH, running_aggregate
 from logsift.operators.ranges import LogRange, mark_in_plan, plan_range
 from logsift.schemas import RECORD_KEY
+from logsift.session import materialize
 from logsift.sources.tables import select_topics
 
 PARTITION = ["topic", "partition"]
@@ -61,9 +62,9 @@ def offsets_for_times_index(records: DataFrame, start: str, end: str) -> DataFra
     lo_ms, hi_ms = instant_millis(start), instant_millis(end)
     lo, hi = millis_literal(lo_ms), millis_literal(hi_ms)
     slot = F.when(F.col("timestamp") >= hi, hi).otherwise(utc_hour("timestamp"))
-    mins = (records.where(F.col("timestamp") >= lo)
-            .groupBy(*PARTITION, slot.alias("hour"))
-            .agg(F.min("offset").alias("_m")))
+    mins = materialize(records.where(F.col("timestamp") >= lo)
+                       .groupBy(*PARTITION, slot.alias("hour"))
+                       .agg(F.min("offset").alias("_m")))
     hours = (mins.select(*PARTITION).distinct()
              .withColumn("hour", F.explode(F.sequence(utc_hour(lo), hi, F.expr("INTERVAL 1 HOUR")))))
     grid = hours.join(mins, [*PARTITION, "hour"], "left")
