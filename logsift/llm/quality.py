@@ -73,10 +73,11 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-#: Transformed statistics, each with the spread that ordinary texts may have in any case.
+#: Transformed statistics, each with the spread that ordinary texts may have in any case. Most texts repeat nothing, so the
+#: core of a group shows no spread there, though many ordinary texts repeat a passage. A few symbols in a text are ordinary too.
 VECTOR = {
-    "ln(word_chars / n_words)": 0.1,
-    "ln(1 + n_symbols / n_words)": 0.1,
+    "ln(word_chars / n_words)": 0.05,
+    "ln(1 + n_symbols / n_words)": 0.01,
     "sqrt(n_dup_lines / n_words)": 0.05,
     "sqrt(n_repeat_words / n_words)": 0.2,
 }

@@ -98,6 +98,15 @@ def test_quality_rules_reject_junk_and_keep_prose(spark):
     assert kept == {r[0] for r in prose}
 
 
+def test_quality_rules_reject_a_symbol_for_every_two_words(spark):
+    rng = random.Random(0)
+    prose = [(i, words(i, rng.randint(60, 300)) + (" a & b" if i % 9 == 0 else ""), "xx", "s0") for i in range(400)]
+    passage = [(500, words(500, 100) + " " + " ".join(words(500, 100).split()[:12]), "xx", "s0")]  # ordinary texts may repeat one
+    junk = [(1000 + i, re.sub(r"( \S+) ", r"\1 | ", words(1000 + i, 120)), "xx", "s0") for i in range(30)]
+    table = spark.createDataFrame(prose + passage + junk, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.drop_low_quality(table).collect()} == {r[0] for r in prose + passage}
+
+
 def simhash_by_hand(rows: list[tuple[int, str]]) -> dict[int, tuple[str, int]]:
     prints = {}
     for key, text in rows:
