@@ -1,4 +1,16 @@
-"""Wording of common licences and of the notices that name them, as their publishers recommend it."""
+"""Wording of common licences and of the notices that name them, as their publishers recommend it.
+
+The folder ``license_files`` holds the whole texts, without the advice on how
+to apply them that follows some.
+"""
+
+from importlib.resources import files
+
+
+def whole(name: str) -> str:
+    """A licence's text from its first word to its last."""
+    return files(__package__).joinpath("license_files", f"{name}.txt").read_text("utf-8")
+
 
 LICENSES: dict[str, str] = {
     "MIT notice": "Released under the MIT License",
@@ -6,6 +18,8 @@ LICENSES: dict[str, str] = {
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3",
     "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2",
+    "LGPL-3.0 notice": "This work is licensed under the GNU Lesser General Public License, version 3",
+    "LGPL-2.1 notice": "This work is licensed under the GNU Lesser General Public License, version 2.1",
     "CC-BY-4.0 notice": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0",
@@ -22,10 +36,22 @@ General Public License as published by the Free Software Foundation, either vers
 any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
 the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
 details. You should have received a copy of the GNU General Public License along with this program.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED
-"AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
-MERCHANTABILITY AND FITNESS.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)
+any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+details. You should have received a copy of the GNU General Public License along with this program.""",
+    "LGPL-3.0-or-later": """This library is free software: you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License
+for more details. You should have received a copy of the GNU Lesser General Public License along with this library.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your
+option) any later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License
+for more details. You should have received a copy of the GNU Lesser General Public License along with this library.""",
+    "ISC": whole("ISC"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
@@ -35,8 +61,6 @@ WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRA
 PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
 OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
 SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
-conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list
-of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.""",
-}
+    "BSD-2-Clause": whole("BSD-2-Clause"),
+    "BSD-3-Clause": whole("BSD-3-Clause"),
+} | {f"{name} text": whole(name) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")}

@@ -23,8 +23,8 @@ from logsift.llm.texts import Block, Words, mix, text_blocks
 
 #: Words in a hashed run, and neighbouring runs of which one is kept. Shared passages of GRAM + WINDOW - 1 words are found.
 GRAM, WINDOW = 3, 3
-#: Words by which a passage may gain or lose on its template.
-BAND = 8
+#: Words by which a passage may gain or lose on its template, and the same as a share of a long template.
+BAND, BAND_SHARE = 8, 0.01
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -65,17 +65,27 @@ def fingerprints(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     return at, runs[at]
 
 
-def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
+def most_equal(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> int:
+    """Words of the template that have an equal within the band: no alignment there has more."""
+    near = np.zeros(len(template), bool)
+    for k in range(shift - band, shift + band + 1):
+        a, b = max(0, -k), min(len(template), len(words) - k)
+        if a < b:
+            near[a:b] |= template[a:b] == words[a + k : b + k]
+    return int(near.sum())
+
+
+def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
     """Best local alignment with ``words`` starting ``shift`` after the template: first word, one past the last, words equal.
 
-    Only places within ``BAND`` of that shift are compared.
+    Only places within ``band`` of that shift are compared.
     """
-    width = 2 * BAND + 1
+    width = 2 * band + 1
     score, start, equal = np.zeros(width, np.int64), np.full(width, -1), np.zeros(width, np.int64)
     best = (0, 0, 0, 0)
     gaps = GAP * np.arange(width)
     for i, word in enumerate(template.tolist()):
-        at = i + shift - BAND + np.arange(width)  # the word that each place of the band compares with
+        at = i + shift - band + np.arange(width)  # the word that each place of the band compares with
         valid = (at >= 0) & (at < len(words))
         same = valid & (words[np.clip(at, 0, len(words) - 1)] == np.uint64(word))
         diagonal = score + np.where(same, MATCH, MISMATCH)
@@ -128,14 +138,17 @@ class LicenseIndex:
         passages: dict[int, list[tuple[int, float, int, int, int]]] = defaultdict(list)
         for (row, k), found in sorted(shifts.items()):
             own, template, done, before = hashes[words.first[row] : words.first[row + 1]], self.words[k], 0, None
+            band = max(BAND, int(BAND_SHARE * len(template)))
             for shift in sorted(found):
-                if before is not None and shift - before <= BAND // 2:
+                if before is not None and shift - before <= band // 2:
                     continue  # the band around the last shift covers it
                 before = shift
-                begin, end = max(shift - BAND, done), shift + len(template) + BAND + 1
-                if begin >= min(end, len(own)):
+                begin, end = max(shift - band, done), shift + len(template) + band + 1
+                if min(end, len(own)) - begin < max(least * len(template), 1):
+                    continue
+                if most_equal(template, own[begin:end], shift - begin, band) < least * len(template):
                     continue
-                a, b, equal = align(template, own[begin:end], shift - begin)
+                a, b, equal = align(template, own[begin:end], shift - begin, band)
                 if equal >= least * len(template):
                     done = begin + b
                     passages[row].append((equal, equal / len(template), k, begin + a, done))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from logsift.llm import quality
 from logsift.llm.languages import drop_unknown_languages, identify_languages, learn_languages
 from logsift.llm.license_texts import LICENSES
-from logsift.llm.licenses import scan_licenses
+from logsift.llm.licenses import LicenseIndex, scan_licenses
 from logsift.llm.mixing import SourceMix
 from logsift.llm.packing import hilbert_key, pack_documents
 from logsift.llm.pseudo_likelihood import learn_windows, score_texts
@@ -155,6 +155,16 @@ def test_license_passages_and_their_spans(spark):
     assert [dict(rows)[r.doc_id][r.start : r.end] for r in got[:2]] == [notice] * 2 and 0.95 < got[2].coverage < 1
 
 
+def test_whole_licenses_are_found_to_their_last_word():
+    wanted = ["ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0 text", "GPL-2.0 text", "GPL-3.0 text", "LGPL-2.1 text", "LGPL-3.0 text", "MPL-2.0 text",
+              "LGPL-3.0 notice", "LGPL-2.1-or-later"]
+    rows = [f"{words(i, 30)} {LICENSES[name].strip()} {words(i + 50, 30)}" for i, name in enumerate(wanted)]
+    got = LicenseIndex(LICENSES).find(pa.array(rows), 0.8)
+    assert [(x[0], x[1], x[2]) for x in got] == [(i, name, 1.0) for i, name in enumerate(wanted)]
+    assert all(rows[i][a:b].split()[-1].strip(".") == LICENSES[name].split()[-1].strip(".") for i, name, _, _, a, b in got)
+    assert rows[0][: got[0][5]].endswith("PERFORMANCE OF\nTHIS SOFTWARE")
+
+
 def test_likelihood_prefers_the_corpus_to_shuffled_letters(spark):
     rows = [(i, "the cat sat on the mat and the dog ran to the man " * 5) for i in range(20)]
     odd = [(100, "".join(random.Random(1).sample(rows[0][1], len(rows[0][1])))), (101, None), (102, "")]
