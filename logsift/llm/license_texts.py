@@ -64,3 +64,25 @@ SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     "BSD-2-Clause": whole("BSD-2-Clause"),
     "BSD-3-Clause": whole("BSD-3-Clause"),
 } | {f"{name} text": whole(name) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")}
+
+GPL, LGPL = "GNU General Public License", "GNU Lesser General Public License"
+#: What a passage must hold word for word to count as the notice: the licence's name and version.
+NAMED: dict[str, tuple[str, ...]] = {
+    "MIT notice": ("MIT",),
+    "MIT licensed": ("MIT",),
+    "Apache-2.0 notice": ("Apache", "2.0"),
+    "Apache-2.0": ("Apache", "2.0"),
+    "GPL-3.0 notice": (GPL, "version 3"),
+    "GPL-2.0 notice": (GPL, "version 2"),
+    "GPL-3.0-or-later": (GPL, "version 3"),
+    "GPL-2.0-or-later": (GPL, "version 2"),
+    "LGPL-3.0 notice": (LGPL, "version 3"),
+    "LGPL-2.1 notice": (LGPL, "version 2.1"),
+    "LGPL-3.0-or-later": (LGPL, "version 3"),
+    "LGPL-2.1-or-later": (LGPL, "version 2.1"),
+    "CC-BY-4.0 notice": ("CC BY 4.0",),
+    "CC-BY-SA-4.0 notice": ("CC BY-SA 4.0",),
+    "CC-BY-NC-4.0 notice": ("CC BY-NC 4.0",),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0",),
+    "MPL-2.0": ("Mozilla Public License", "2.0"),
+}

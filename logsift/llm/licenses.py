@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from logsift.llm.license_texts import LICENSES
+from logsift.llm.license_texts import LICENSES, NAMED
 from logsift.llm.texts import Block, Words, mix, text_blocks
 
 #: Words in a hashed run, and neighbouring runs of which one is kept. Shared passages of GRAM + WINDOW - 1 words are found.
@@ -106,14 +106,21 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND)
     return best[1:]
 
 
+def holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of ``phrase`` stand among ``words``, one right behind the other."""
+    n = len(words) - len(phrase) + 1
+    return n > 0 and bool(np.logical_and.reduce([words[k : n + k] == word for k, word in enumerate(phrase)]).any())
+
+
 class LicenseIndex:
-    """Templates by their fingerprints."""
+    """Templates by their fingerprints; a passage must hold the phrases that ``named`` gives for its template."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str], named: dict[str, tuple[str, ...]] | None = None):
         self.names = list(templates)
         block = Block.of(pa.array(templates.values(), pa.string()), after=" ")
         words, hashes = word_hashes(block)
         self.words = [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
+        self.phrases = [[word_hashes(Block.of(pa.array([x]), after=" "))[1] for x in (named or {}).get(name, ())] for name in self.names]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         at, values = fingerprints(hashes, words.first)
         for i, value in zip(at.tolist(), values.tolist()):
@@ -149,7 +156,7 @@ class LicenseIndex:
                 if most_equal(template, own[begin:end], shift - begin, band) < least * len(template):
                     continue
                 a, b, equal = align(template, own[begin:end], shift - begin, band)
-                if equal >= least * len(template):
+                if equal >= least * len(template) and all(holds(own[begin + a : begin + b], x) for x in self.phrases[k]):
                     done = begin + b
                     passages[row].append((equal, equal / len(template), k, begin + a, done))
         out, outside = [], signs(block.data)
@@ -183,12 +190,13 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     ``matched_words``, and ``start`` and ``end`` of the passage in characters.
     Null and empty texts have none. Where passages overlap, the one with
     most words in common counts. Templates of fewer than ``GRAM`` words aren't found.
+    The notices among the default templates also need their licence's name and version word for word.
     """
-    wanted = templates or LICENSES
+    wanted, named = templates or LICENSES, None if templates else NAMED
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = LicenseIndex(wanted)
+        index = LicenseIndex(wanted, named)
         for block in text_blocks(batches, 1):
             found = index.find(block.column(1), least)
             rows, *others = zip(*found) if found else [[] for _ in range(6)]

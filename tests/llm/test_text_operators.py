@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from logsift.llm import quality
 from logsift.llm.languages import drop_unknown_languages, identify_languages, learn_languages
-from logsift.llm.license_texts import LICENSES
+from logsift.llm.license_texts import LICENSES, NAMED
 from logsift.llm.licenses import LicenseIndex, scan_licenses
 from logsift.llm.mixing import SourceMix
 from logsift.llm.packing import hilbert_key, pack_documents
@@ -165,6 +165,15 @@ def test_whole_licenses_are_found_to_their_last_word():
     assert rows[0][: got[0][5]].endswith("PERFORMANCE OF\nTHIS SOFTWARE")
 
 
+def test_notices_of_other_licenses_and_versions_are_not_mistaken():
+    others = ["Released under the BSD License", "Released under the ISC License", "Licensed under the BSD License", "Licensed under CC BY 3.0",
+              "Licensed under CC BY-SA 3.0", "Licensed under CC BY-ND 4.0", "Licensed under the Apache License, Version 1.1",
+              "This work is licensed under the GNU Affero General Public License, version 1", LICENSES["GPL-2.0-or-later"].replace("version 2", "version 1")]
+    assert LicenseIndex(LICENSES, NAMED).find(pa.array(others), 0.8) == []
+    got = LicenseIndex(LICENSES, NAMED).find(pa.array([LICENSES[name] for name in NAMED]), 0.8)
+    assert [(x[0], x[1], x[2]) for x in got] == [(i, name, 1.0) for i, name in enumerate(NAMED)]
+
+
 def test_likelihood_prefers_the_corpus_to_shuffled_letters(spark):
     rows = [(i, "the cat sat on the mat and the dog ran to the man " * 5) for i in range(20)]
     odd = [(100, "".join(random.Random(1).sample(rows[0][1], len(rows[0][1])))), (101, None), (102, "")]
