@@ -5,8 +5,8 @@ logarithms of the probabilities are summed. A small network with one hidden
 layer sees the window around the hidden byte; numpy trains it.
 
 What it learns from is counted over the whole corpus: how often each window
-occurs, whatever the number of documents. Training draws a bounded number of
-windows with chances in proportion to these counts.
+occurs. Training uses every window. Tasks train copies of the network on their
+shares of the windows, and the mean of the copies starts the next round.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.llm.texts import Block, map_texts, sums, text_blocks
+from logsift.session import materialize
 
 #: Bytes seen on each side. Windows of up to seven bytes fit a whole number.
 SIDE = 2
-#: Gradient steps that even a small corpus gets.
-LEAST_STEPS = 300
+#: Times that training goes over all windows, and gradient steps that even a small share gets each time.
+ROUNDS, LEAST_STEPS = 4, 75
+#: Windows that a task trains on; more windows make more tasks.
+TASK_WINDOWS = 50_000
 #: Put around every text, so that its first and last bytes have neighbours.
 EDGE = "\x00" * SIDE
 
@@ -53,6 +56,7 @@ class WindowModel:
     hidden: np.ndarray
     out: np.ndarray
     common: np.ndarray
+    seen: int = 0  # distinct windows that it was trained on
 
     @classmethod
     def start(cls, size: int = 48, seed: int = 3) -> WindowModel:
@@ -76,13 +80,21 @@ class WindowModel:
             out[i : i + 8192] = odds[np.arange(len(middle)), middle]
         return out
 
-    def train(self, keys: np.ndarray, weights: np.ndarray, rounds: int = 4, seed: int = 9) -> WindowModel:
-        """Fit to windows by gradient steps; ``weights`` say how much each counts."""
-        rng = np.random.default_rng(seed)
-        values = [self.places, self.hidden, self.out, self.common]
+    def values(self) -> list[np.ndarray]:
+        """What training changes."""
+        return [self.places, self.hidden, self.out, self.common]
+
+    def train(self, keys: np.ndarray, counts: np.ndarray, done: int) -> WindowModel:
+        """Go over windows once, or more often if they are few; ``done`` rounds came before.
+
+        A window with a high count is used several times, so that none outweighs the others of its batch.
+        """
+        copies = np.ceil(counts / counts.mean()).astype(np.int64)
+        keys, weights = np.repeat(keys, copies), np.repeat(counts / copies, copies)
+        rng, values = np.random.default_rng(9 + done), self.values()
         moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-        batch, step = 1024, 0
-        rounds = max(rounds, LEAST_STEPS // -(-len(keys) // batch))
+        batch, step = int(np.clip(len(keys) // LEAST_STEPS, 64, 1024)), 0
+        rounds = -(-LEAST_STEPS // -(-len(keys) // batch))
         steps = rounds * -(-len(keys) // batch)
         for _ in range(rounds):
             order = rng.permutation(len(keys))
@@ -97,7 +109,7 @@ class WindowModel:
                 for k in range(2 * SIDE):
                     np.add.at(places[k], seen[k], back)
                 step += 1
-                rate = 0.01 * (1 - step / (steps + 1))
+                rate = 0.01 * (1 - (done + step / (steps + 1)) / ROUNDS)
                 for v, (m, s), g in zip(values, moments, (places, back.sum(0), inner.T @ error, error.sum(0))):
                     m += 0.1 * (g - m)
                     s += 0.01 * (g * g - s)
@@ -116,20 +128,31 @@ def count_windows(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(docs[text].cast("string")).mapInArrow(run, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
 
 
-def learn_windows(docs: DataFrame, text: str = "text", most: int = 150_000) -> WindowModel:
-    """Train on ``most`` windows of the corpus at most.
-
-    Windows are drawn without replacement with chances in proportion to their
-    counts; each then weighs what it stands for.
-    """
-    # the lowest of n random numbers is below a limit with a chance that grows with n
-    chance = (F.pmod(F.xxhash64("window"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    drawn = count_windows(docs, text).withColumn("draw", -F.log(chance) / F.col("n")).orderBy("draw", "window").limit(most).toPandas()
-    keys, n, model = drawn["window"].to_numpy(np.int64), drawn["n"].to_numpy(float), WindowModel.start()
-    if not len(keys):
+def learn_windows(docs: DataFrame, text: str = "text") -> WindowModel:
+    """Train on all windows of the corpus, each as often as it occurs."""
+    counted, model = materialize(count_windows(docs, text)), WindowModel.start()
+    model.seen = counted.count()
+    if not model.seen:
         return model
-    limit = drawn["draw"].max() if len(keys) == most else np.inf
-    return model.train(keys, n / -np.expm1(-n * limit))
+    shares = materialize(counted.repartition(-(-model.seen // TASK_WINDOWS), "window"))
+
+    def run_round(model: WindowModel, done: int) -> list[np.ndarray]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = [b for b in batches if len(b)]
+            if own:
+                keys, counts = (np.concatenate([b.column(i).to_numpy() for b in own]) for i in range(2))
+                order = np.argsort(keys)  # rows come in any order
+                trained = model.train(keys[order], counts[order].astype(float), done).values()
+                yield pa.RecordBatch.from_pydict({"n": [float(counts.sum())], "model": [b"".join(v.tobytes() for v in trained)]})
+
+        found = shares.mapInArrow(run, "n double, model binary").collect()
+        mean = sum(r.n * np.frombuffer(r.model, np.float32) for r in found) / sum(r.n for r in found)
+        parts = np.split(mean.astype(np.float32), np.cumsum([v.size for v in model.values()])[:-1])
+        return [x.reshape(v.shape) for x, v in zip(parts, model.values())]
+
+    for done in range(ROUNDS):
+        model = WindowModel(*run_round(model, done), model.seen)
+    return model
 
 
 def score_texts(docs: DataFrame, model: WindowModel, keep: list[str], text: str = "text") -> DataFrame:

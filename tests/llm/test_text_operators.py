@@ -183,6 +183,13 @@ def test_likelihood_prefers_the_corpus_to_shuffled_letters(spark):
     assert (got[101].n_bytes, got[101].log_likelihood, got[102].per_byte) == (0, 0, None)
 
 
+def test_likelihood_model_learns_from_every_window(spark):
+    letters = [chr(c) for c in range(33, 127)]
+    rows = [(i, "".join(random.Random(i).choices(letters, k=9000))) for i in range(20)]
+    distinct = {f"\0\0{t}\0\0"[k : k + 5] for _, t in rows for k in range(len(t))}
+    assert len(distinct) > 170_000 and learn_windows(spark.createDataFrame(rows, "doc_id long, text string")).seen == len(distinct)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, words(i, 5 + i % 20), s) for i, s in enumerate(["a"] * 900 + ["b"] * 60 + ["c"] * 300 + [None] * 40)] + [(5000, None, "z")]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
