@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from logsift.llm import quality
 from logsift.llm.languages import identify_languages, learn_languages
 from logsift.llm.licenses import scan_licenses
+from logsift.llm.middles import fill_in_middle, original_text
 from logsift.llm.mixing import SourceMix
 from logsift.llm.packing import pack_documents
 from logsift.llm.pseudo_likelihood import learn_windows, score_texts
+from logsift.llm.resampling import resample
 from logsift.llm.similar_vectors import similar_vectors
 from logsift.llm.simhash import simhash_groups
 from logsift.llm.token_counts import count_tokens
@@ -82,3 +84,15 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model of the whole corpus predicts each document's bytes from both sides."""
     docs = read_table(spark, data_dir, "documents")
     return score_texts(docs, learn_windows(docs), ["doc_id"])
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents with 20 words or more, drawn so that their words resemble the benchmark texts."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, least_words=20)
+
+
+def middles_filled_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents cut between lines for training to fill in the middle: digests of the output, and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents"), seed=7, rate=100, spm=50)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
