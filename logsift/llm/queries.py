@@ -18,6 +18,7 @@ from logsift.llm.middles import fill_in_middle, original_text
 from logsift.llm.mixing import SourceMix
 from logsift.llm.packing import pack_documents
 from logsift.llm.pseudo_likelihood import learn_windows, score_texts
+from logsift.llm.repeats import remove_repeats
 from logsift.llm.resampling import resample
 from logsift.llm.similar_vectors import similar_vectors
 from logsift.llm.simhash import simhash_groups
@@ -96,3 +97,10 @@ def middles_filled_in(spark: SparkSession, data_dir: str) -> DataFrame:
     made = fill_in_middle(read_table(spark, data_dir, "documents"), seed=7, rate=100, spm=50)
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the bytes of 50-byte strings that an earlier one holds: how much was removed, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=50).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,6 +12,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from logsift.llm import repeats
 from logsift.llm.middles import fill_in_middle, original_text
 from logsift.llm.resampling import rank_highest, resample
 
@@ -86,3 +87,43 @@ def test_middles_are_cut_between_lines_and_restored(spark):
         sizes = (None, None) if form == "plain" else (len(p), len(m))
         assert (r.n, r.form, r.prefix_chars, r.middle_chars, r.output, r.again) == (len(lines), form, *sizes, output, text)
     assert fill_in_middle(docs.where("false")).collect() == []
+
+
+def without_repeats(rows: list[tuple[int | None, str | None]], length: int) -> Counter:
+    """Every string's lowest key decides which later documents lose it."""
+    data = [(math.inf if key is None else key, (text or "").encode()) for key, text in rows]
+    lowest: dict[bytes, float] = {}
+    for key, text in data:
+        for i in range(len(text) - length + 1):
+            lowest[text[i : i + length]] = min(key, lowest.get(text[i : i + length], math.inf))
+    found = []
+    for (key, _), (order, text) in zip(rows, data):
+        gone = [False] * len(text)
+        for i in range(len(text) - length + 1):
+            if lowest[text[i : i + length]] < order:
+                gone[i : i + length] = [True] * length
+        edges = [i for i in range(len(text) + 1) if (gone[i - 1] if i else False) != (gone[i] if i < len(text) else False)]
+        found.append((key, len(text), tuple(zip(edges[::2], edges[1::2])), bytes(b for b, g in zip(text, gone) if not g)))
+    return Counter(found)
+
+
+@pytest.mark.parametrize("block, crowded, length", [(4 << 20, 10_000, 50), (2000, 10_000, 50), (2000, 3, 50), (700, 3, 41)])
+def test_removed_passages_equal_brute_force(spark, monkeypatch, block, crowded, length):
+    rng = random.Random(block + crowded)
+    passages = [words(100 + i, 25) for i in range(6)] + ["ab" * 60, "x" * 130, "日本語éж" * 9]
+    texts = [None, "", "a" * 49, "a" * 50, "a" * 300, *[words(i, 30) for i in range(20)]]
+    for i in range(60):
+        p = rng.choice(passages)
+        a = rng.randrange(len(p) // 2)
+        texts.append(words(500 + i, rng.randint(0, 20)) + p[a : a + rng.randint(45, 120)] + rng.choice(["", p, words(i, 9), passages[0]]))
+    rows = [(rng.choice([i, i, i, 7, None]), t) for i, t in enumerate(texts)]
+    rng.shuffle(rows)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
+    monkeypatch.setattr(repeats, "REFINED_BYTES", block)
+    docs = spark.createDataFrame([(k, t, b"kept", 1) for k, t in rows], "doc_id int, text string, data binary, block int").repartition(2)
+    got = repeats.remove_repeats(docs, length, crowded=crowded).collect()
+    assert Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in got) == without_repeats(rows, length)
+
+
+def test_no_documents_have_no_repeats(spark):
+    assert repeats.remove_repeats(table(spark, ["a"]).where("false")).collect() == []
