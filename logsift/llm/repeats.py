@@ -32,24 +32,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.texts import BLOCK_BYTES, Block, mix, ragged, text_blocks
+from logsift.llm.texts import BLOCK_BYTES, Block, encode, mix, ragged, sums, text_blocks
 from logsift.session import materialize
 
 #: Bytes hashed for an anchor.
-GRAM = 20
+GRAM = 16
+#: Bytes of an anchor. Different strings that share one cost time, but change nothing.
+ANCHOR_BYTES = 6
 #: Blocks of text for each range of anchors.
 BLOCKS_PER_RANGE = 4
 #: Strings of an anchor in more documents than this are sent by their own hash, so that no range gets them all.
 CROWDED = 10_000
 #: Bytes refined at once in a range.
-REFINED_BYTES = 4 << 20
+REFINED_BYTES = 2 << 20
 #: Stands for a null key, which counts as the highest.
 NO_KEY = (1 << 63) - 1
 PIECES = "range long, block long, anchors binary, keys binary, starts binary, sizes binary, data binary, gone binary, same binary"
 
 
-def _numbers(value: pa.Scalar | bytes, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(value.as_py() if isinstance(value, pa.Scalar) else value, kind)
+def _numbers(value: pa.Scalar, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(value.as_py(), kind)
 
 
 def _joined(column: pa.ChunkedArray, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +60,14 @@ def _joined(column: pa.ChunkedArray, kind: type = np.int64) -> tuple[np.ndarray,
     return np.concatenate([np.zeros(0, kind), *parts]), np.array([len(p) for p in parts], np.int64)
 
 
+def _packed(data: np.ndarray) -> bytes:
+    return pa.compress(data.tobytes(), "zstd", asbytes=True) if len(data) else b""
+
+
+def _unpacked(value: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(value, int(size), "zstd", asbytes=True) if size else b"", np.uint8)
+
+
 def refine(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """A number for each string ``data[a:a + length]``; equal strings, and only those, have equal numbers."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -90,7 +100,7 @@ class Strings:
             hashed = eight[:first] * np.uint64(0x9E3779B97F4A7C15)
             hashed ^= (eight[8 : 8 + first] + (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
             hashed ^= (eight[last : last + first] + (hashed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-            self.hashed = mix(hashed)
+            self.hashed = mix(hashed) >> np.uint64(64 - 8 * ANCHOR_BYTES)
         else:
             self.hashed = np.zeros(0, np.uint64)
         lowest, width, span = self.hashed, 1, length - GRAM + 1
@@ -127,17 +137,15 @@ def text_table(docs: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_blocks(batches, "text", BLOCK_BYTES):
             block = Block.of(rows.column("text"))
-            packed = pa.compress(block.data.tobytes(), "zstd", asbytes=True)
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in (rows.column("key").to_numpy().tobytes(), block.offsets.tobytes(), packed)],
-                                             ["keys", "offsets", "data"])
+            values = rows.column("key").to_numpy().tobytes(), block.offsets.tobytes(), _packed(block.data)
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in values], ["keys", "offsets", "data"])
 
     return materialize(source.mapInArrow(run, "keys binary, offsets binary, data binary").withColumn("block", F.monotonically_increasing_id()))
 
 
 def _unpack(keys: pa.Scalar, offsets: pa.Scalar, data: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = _numbers(offsets)
-    raw = pa.decompress(data.as_py(), int(at[-1]), "zstd", asbytes=True) if at[-1] else b""
-    return _numbers(keys), at, np.frombuffer(raw, np.uint8)
+    return _numbers(keys), at, _unpacked(data.as_py(), at[-1])
 
 
 def _by_range(anchors: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,12 +174,15 @@ def shared_anchors(blocks: DataFrame, length: int, ranges: int, crowded: int) ->
                 anchors, documents = anchors[order], np.minimum(documents[order], 65535).astype(np.uint16)
                 cut = list(zip(first[:-1].tolist(), first[1:].tolist()))
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([number.as_py()] * len(found), pa.int64()),
-                                                  pa.array([anchors[a:b].tobytes() for a, b in cut], pa.binary()),
+                                                  pa.array([anchors[a:b].view(np.uint8).reshape(-1, 8)[:, :ANCHOR_BYTES].tobytes() for a, b in cut], pa.binary()),
                                                   pa.array([documents[a:b].tobytes() for a, b in cut], pa.binary())],
                                                  ["range", "block", "anchors", "documents"])
 
     def compare(table: pa.Table) -> pa.Table:
-        anchors, sizes = _joined(table.column("anchors"), np.uint64)
+        listed, sizes = _joined(table.column("anchors"), np.uint8)
+        anchors, sizes = np.zeros((len(listed) // ANCHOR_BYTES, 8), np.uint8), sizes // ANCHOR_BYTES
+        anchors[:, :ANCHOR_BYTES] = listed.reshape(-1, ANCHOR_BYTES)
+        anchors = anchors.view(np.uint64).ravel()
         documents = _joined(table.column("documents"), np.uint16)[0].astype(np.int64)
         _, which = np.unique(anchors, return_inverse=True)
         total = np.bincount(which, documents)[which] if len(which) else np.zeros(0)
@@ -221,35 +232,38 @@ def _cut_block(block: pa.Table, told: pa.Table, length: int, ranges: int) -> pa.
     keys, offsets, data = _unpack(*(block.column(c)[0] for c in ("keys", "offsets", "data")))
     strings = Strings(data, offsets, length)
     runs = np.flatnonzero(np.isin(strings.run_anchors, _joined(told.column("shared"), np.uint64)[0]))
-    at = ragged(strings.starts[runs], strings.ends[runs] - strings.starts[runs])
-    # only the bytes of these strings are refined
-    near = np.zeros(len(data) + 1, np.int32)
-    np.add.at(near, strings.starts[runs], 1)
-    np.add.at(near, strings.ends[runs] + length - 1, -1)
-    near = np.cumsum(near[:-1]) > 0
-    place = np.cumsum(near) - 1
-    group = refine(data[near], place[at], length)
+    begin, count = strings.starts[runs], strings.ends[runs] - strings.starts[runs]
+    at = ragged(begin, count)
     own = keys[np.searchsorted(offsets, at, "right") - 1]
-    lowest, first = _earliest(group, own)
+    lowest, first = own.copy(), np.arange(len(at))
+    # strings of an anchor that the block has once don't repeat within it
+    _, which, times = np.unique(strings.run_anchors[runs], return_inverse=True, return_counts=True)
+    again = times[which] > 1
+    if again.any():
+        near = np.zeros(len(data) + 1, np.int32)
+        np.add.at(near, begin[again], 1)
+        np.add.at(near, (begin + count)[again] + length - 1, -1)
+        near = np.cumsum(near[:-1]) > 0  # only the bytes of these strings are refined
+        some = np.flatnonzero(np.repeat(again, count))
+        lowest[some], found = _earliest(refine(data[near], (np.cumsum(near) - 1)[at[some]], length), own[some])
+        first[some] = some[found]
     gone = own > lowest
     alone = first == np.arange(len(at))
     same = ~gone & ~alone  # the same string again in a document that has the lowest key
-    sent = np.zeros(len(data) + 1, bool)
-    sent[at[alone]] = True
     crowded = np.isin(strings.anchors[at], _joined(told.column("crowded"), np.uint64)[0])
     starts = at[alone]
     anchor = np.where(crowded, strings.own_hash(at, length), strings.anchors[at])[alone]
     new = np.ones(len(starts), bool)
     new[1:] = (np.diff(starts) != 1) | (anchor[1:] != anchor[:-1]) | (np.diff(own[alone]) != 0)
     begin = np.flatnonzero(new)
-    count = np.diff(np.append(begin, len(starts)))
+    count = np.diff(np.append(begin, len(starts))).astype(np.int32)
     order, found, edges = _by_range(anchor[begin], ranges)
     begin, count = begin[order], count[order]
     rows = []
     for to, a, b in zip(found.tolist(), edges[:-1].tolist(), edges[1:].tolist()):
         i, n = begin[a:b], count[a:b]
         rows.append((to, number, anchor[i].tobytes(), own[alone][i].tobytes(), starts[i].tobytes(), n.tobytes(),
-                     data[ragged(starts[i], n + length - 1)].tobytes(), None, None))
+                     _packed(data[ragged(starts[i], n.astype(np.int64) + length - 1)]), None, None))
     rows.append((number % ranges, number, *[None] * 5, _spans(at[gone]).tobytes(), _spans(at[same], at[first[same]]).tobytes()))
     return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
@@ -259,30 +273,32 @@ def _compare_range(table: pa.Table, length: int, at_once: int) -> pa.Table:
     own = table.filter(pc.is_valid(table.column("gone"))).select(["block", "gone", "same"])
     sent = table.filter(pc.is_valid(table.column("data")))
     anchors, pieces = _joined(sent.column("anchors"), np.uint64)
-    keys, starts, counts = (_joined(sent.column(c))[0] for c in ("keys", "starts", "sizes"))
-    data = _joined(sent.column("data"), np.uint8)[0]
-    blocks = np.repeat(sent.column("block").to_numpy(), pieces)
+    keys, starts = (_joined(sent.column(c))[0] for c in ("keys", "starts"))
+    counts = _joined(sent.column("sizes"), np.int32)[0].astype(np.int64)
     sizes = counts + length - 1
     begin = np.cumsum(sizes) - sizes
-    order = np.argsort(anchors, kind="stable")
-    ends = np.cumsum(sizes[order])
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    i = 0
+    data = np.concatenate([np.zeros(0, np.uint8), *map(_unpacked, sent.column("data").to_pylist(), sums(sizes, np.concatenate([[0], np.cumsum(pieces)])))])
+    # pieces that are equal as a whole are refined once, and not at all if their anchor has no others
+    lowest, first = _earliest(encode(data, begin)[0], keys)
+    alone = np.flatnonzero(first == np.arange(len(first)))
+    order = alone[np.argsort(anchors[alone], kind="stable")]
+    _, which, times = np.unique(anchors[order], return_inverse=True, return_counts=True)
+    order = order[times[which] > 1]
+    string = np.cumsum(counts) - counts  # a piece's first string
+    late = np.zeros(int(counts.sum()), bool)
+    ends, names, i = np.cumsum(sizes[order]), anchors[order], 0
     while i < len(order):
-        # whole anchors, as many as are refined at once
-        stop = int(np.searchsorted(ends, (ends[i - 1] if i else 0) + at_once, "right"))
-        stop = max(stop, i + 1)
-        if stop < len(order):
-            left = int(np.searchsorted(anchors[order], anchors[order[stop]], "left"))
-            stop = left if left > i else int(np.searchsorted(anchors[order], anchors[order[stop]], "right"))
+        # whole anchors, about as many bytes as are refined at once
+        stop = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + at_once)))
+        stop = int(np.searchsorted(names, names[stop - 1], "right"))
         some = order[i:stop]
-        text = data[ragged(begin[some], sizes[some])]
+        holders = np.repeat(keys[some], counts[some])
         at = ragged(np.cumsum(sizes[some]) - sizes[some], counts[some])
-        piece = np.repeat(some, counts[some])
-        late = keys[piece] > _earliest(refine(text, at, length), keys[piece])[0]
-        found.append((blocks[piece][late], ragged(starts[some], counts[some])[late]))
+        late[ragged(string[some], counts[some])] = holders > _earliest(refine(data[ragged(begin[some], sizes[some])], at, length), holders)[0]
         i = stop
-    where, which = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ([], [])))
+    late = late[ragged(string[first], counts)] | np.repeat(keys > lowest, counts)
+    where = np.repeat(np.repeat(sent.column("block").to_numpy(), pieces), counts)[late]
+    which = ragged(starts, counts)[late]
     order = np.lexsort((which, where))
     numbers, first = np.unique(where[order], return_index=True)
     groups = np.split(which[order], first[1:]) if len(first) else []
