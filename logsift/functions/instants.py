@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 #: A date, a time to the second or finer, and a zone: Z or an offset.
-INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})"
 
 
 def instant_millis(text: str) -> int:
@@ -48,4 +48,4 @@ def is_zoned_instant(column: Column | str) -> Column:
 def instant_column(column: Column | str) -> Column:
     """Parse ISO-8601 instant text to a timestamp (null when invalid)."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.when(col.rlike(INSTANT), col.try_cast("timestamp"))
+    return F.when(col.rlike(INSTANT + r"\z"), col.try_cast("timestamp"))

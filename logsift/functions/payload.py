@@ -37,10 +37,9 @@ def is_json_object(text: Column | str) -> Column:
     t = _col(text)
     strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-    def objects(end: str) -> Column:
-        parsed = F.from_json(F.concat(F.lit("["), t, F.lit(end)), "array<map<string,string>>", strict)
-        return F.size(F.filter(parsed, lambda x: x.isNotNull()))
+    def elements(end: str) -> Column:  # null elements count, as the text may go on with ",null"
+        return F.size(F.from_json(F.concat(F.lit("["), t, F.lit(end)), "array<map<string,string>>", strict))
 
-    valid = F.when(t.rlike("^[ \t\n\r]*[{]") & F.call_function("is_valid_utf8", t) & (objects("]") == 1),
-                   F.when(F.instr(t, "]") > 0, objects(",{}]") == 2).otherwise(F.lit(True))).otherwise(F.lit(False))
+    valid = F.when(t.rlike("^[ \t\n\r]*[{]") & F.call_function("is_valid_utf8", t) & (elements("]") == 1),
+                   F.when(F.instr(t, "]") > 0, elements(",{}]") == 2).otherwise(F.lit(True))).otherwise(F.lit(False))
     return F.coalesce(valid, F.lit(False))

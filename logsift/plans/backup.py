@@ -128,7 +128,7 @@ def jsonl_nested_payload(spark: SparkSession, data_dir: str, topic: str = "audit
     compact JSON with keys sorted, so equal objects compare equal.
     """
     rows = search_records(read_records(spark, data_dir), topic)
-    path = sinks.write_jsonl(sinks.nest_json_payload(rows), out_dir or fresh_folder(spark, "nested-jsonl"))
+    path = sinks.write_nested_jsonl(rows, out_dir or fresh_folder(spark, "nested-jsonl"))
     return sinks.read_nested_jsonl(spark, path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from logsift.functions.payload import is_json_object
 from logsift.schemas import DECODED_SCHEMA, RECORD_KEY
-from logsift.session import materialize
+from logsift.session import materialize, setting
 
 DEFAULT_LIMIT = 50
 #: JSON Lines times: ISO-8601 in UTC with milliseconds, e.g. 2026-03-01T00:00:07.179Z
@@ -139,6 +139,12 @@ def nest_json_payload(decoded: DataFrame) -> DataFrame:
             .drop("value"))
 
 
+def write_nested_jsonl(decoded: DataFrame, path: str) -> str:
+    """Replace ``path`` with decoded records whose JSON payloads are nested; of repeated names in an object the last counts."""
+    with setting(decoded.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return write_jsonl(nest_json_payload(decoded), path)
+
+
 NESTED_READ_SCHEMA = T.StructType(
     [f for f in DECODED_SCHEMA.fields if f.name != "value"]
     + [T.StructField("payload", T.StringType()), T.StructField("raw_value", T.StringType())]

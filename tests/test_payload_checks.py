@@ -26,7 +26,7 @@ def strict_json_object(raw: bytes | None) -> bool:
 CASES = ['{"a":1}', ' {"a":1}\n', '{"a":NaN}', '{"a":1} xyz', '{"a":1', "[1,2]", "5", "null", "{'a':1}",
          '{"a":1,"b":2}', '{\n  "a": [1, {"b": null}]\n}', '{"a":01}', '{"a":1,}', '{"a":1}{"b":2}',
          '{"a":1}]', '{"a":1},0]', '{"a":1}, {"b":2}', "{}", "", '{"a":"\\q"}', '{"a":"\\u00e9"}',
-         '{"a":1}\r\n', "\t{}\t"]
+         '{"a":1}\r\n', "\t{}\t", '{"a":1},null', '{"a":[1]},null', '{"a":1},null]', '{"a":[1]}],[null', '{"a":1,"a":[2]}']
 
 
 def test_known_cases(spark):
