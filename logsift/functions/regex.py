@@ -59,3 +59,75 @@ def is_valid_java_pattern(column: Column | str) -> Column:
     return F.when(col.isNull(), F.lit(None)).otherwise(
         F.call_function("try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"), col).isNotNull()
     )
+
+
+#: Characters that mean themselves after a backslash.
+_ESCAPED = re.compile(r"[^A-Za-z0-9]")
+#: What may follow an item: it can then occur more than once, or not at all.
+_REPEAT = re.compile(r"([*+?]|\{\d+(,\d*)?\})[+?]?")
+
+
+def _group_end(pattern: str, start: int) -> int | None:
+    """Where the group or character class that opens at ``start`` ends; ``None`` where that takes more than counting brackets."""
+    depth, inside, i = 0, False, start
+    while i < len(pattern):
+        c = pattern[i]
+        if c == "\\":
+            if pattern[i + 1 : i + 2] in ("Q", "E"):
+                return None
+            i += 1
+        elif inside:
+            if c == "[" or c == "&":
+                return None  # classes within classes
+            inside = c != "]" or pattern[i - 1] in "[^"
+        elif c == "[":
+            inside = True
+        elif c == "(":
+            depth += 1
+        elif c == ")":
+            depth -= 1
+        if not inside and depth == 0:
+            return i + 1
+        i += 1
+    return None
+
+
+def fixed_texts(pattern: str) -> list[str]:
+    """Texts that every match of a Java pattern contains, upper and lower case of A to Z aside.
+
+    Only what stands outside of groups and alternatives counts. The list is
+    empty for patterns without such text and for those with rarer syntax, so a
+    search that looks these texts up first must then look at everything.
+    """
+    flags = re.match(r"\(\?([ims]+)\)", pattern)
+    i = flags.end() if flags else 0
+    found, text = [], ""
+    while i < len(pattern):
+        c, item = pattern[i], ""
+        if c == "|" or pattern.startswith("(?", i) and not re.match(r"\(\?(:|=|!|<=|<!)", pattern[i:]):
+            return []
+        if c == "\\":
+            if i + 1 == len(pattern) or pattern[i + 1] in "QEcux0NpPkX":
+                return []
+            item = pattern[i + 1] if _ESCAPED.match(pattern[i + 1]) else ""
+            i += 2
+        elif c in "([":
+            end = _group_end(pattern, i)
+            if end is None:
+                return []
+            i = end
+        else:
+            item = "" if c in ".^$" else c
+            i += 1
+        repeat = _REPEAT.match(pattern, i)
+        if repeat:
+            i = repeat.end()
+            once = repeat[0][0] == "+"
+            found.append(text + (item if once else ""))
+            text = ""
+        elif item:
+            text += item
+        else:
+            found.append(text)
+            text = ""
+    return [t for t in [*found, text] if t and "�" not in t]
