@@ -8,13 +8,13 @@ import os
 import duckdb
 import pytest
 
-from logsift.plans import backup, incremental, reports, search, streams
+from logsift.plans import backup, incremental, relations, reports, search, streams
 from tests.conftest import data_root
 from tests.helpers import duck_rows, norm_rows
 
 SQL_DIR = os.path.join(os.path.dirname(reports.__file__))
 TABLES = ["records", "topics", "partition_offsets", "backup_runs", "search_requests", "restored_records", "consumer_offsets"]
-JOB_MODULES = [search, backup, incremental, reports, streams]
+JOB_MODULES = [search, backup, incremental, relations, reports, streams]
 
 
 def _job(name):
