@@ -94,14 +94,14 @@ def merge_into_archive(stored: DataFrame, archive: str, batch: str | None = None
     if folder_exists(spark, archive):
         present = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive) \
             .where(F.col("batch") != F.lit(str(batch_id))).select(*RECORD_KEY)
-        present = apply_plan(present, _offset_spans(stored))
+        present = apply_plan(present, offset_spans(stored))
         incoming = incoming.join(present, RECORD_KEY, "left_anti")
     target = f"{archive.rstrip('/')}/batch={batch_id}"
     incoming.write.mode("overwrite").parquet(target)
     return spark.read.schema(STORED_SCHEMA).parquet(target)
 
 
-def _offset_spans(records: DataFrame) -> RangePlan:
+def offset_spans(records: DataFrame) -> RangePlan:
     """Per (topic, partition) of ``records``: ``[lowest, highest + 1)`` as a range plan."""
     return fixed_plan(records.groupBy("topic", "partition").agg(
         F.min("offset").alias("start"), (F.max("offset") + 1).alias("end")))

@@ -7,7 +7,7 @@ of longer spans are sums of shorter ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.instants import utc_hour
@@ -19,10 +19,15 @@ CONTENT = [*PARTITION, "timestamp", "key", "value"]
 SUMS = ["records", "sum_a", "sum_b"]
 
 
+def content_hashes() -> list[Column]:
+    """Two hashes of a record's timestamp, key and value; null differs from empty."""
+    content = ["timestamp", F.col("key").isNull(), "key", F.col("value").isNull(), "value"]  # hashes alone skip nulls
+    return [F.xxhash64(*content), F.xxhash64(F.lit(1), *content)]
+
+
 def digest_hours(records: DataFrame) -> DataFrame:
     """Per partition and UTC ``hour``: the number of distinct records and two sums of their hashes."""
-    content = ["timestamp", F.col("key").isNull(), "key", F.col("value").isNull(), "value"]  # hashes alone skip nulls
-    hashed = records.select(*RECORD_KEY, "timestamp", F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"))
+    hashed = records.select(*RECORD_KEY, "timestamp", *[h.alias(c) for h, c in zip(content_hashes(), ("_a", "_b"))])
     return hashed.dropDuplicates(RECORD_KEY).groupBy(*PARTITION, utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"), *[F.sum(F.col(c).cast("decimal(20,0)")).alias(s) for c, s in (("_a", "sum_a"), ("_b", "sum_b"))])
 

@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators.compaction import read_archive
+from logsift.operators.joins import small_side
+from logsift.operators.records import decode, distinct_records
+from logsift.schemas import RECORD_COLUMNS, RECORD_KEY
 from logsift.session import fresh_folder
+from logsift.sources.tables import read_records, select_topics
 from logsift.streaming import jobs
 
 
@@ -56,7 +60,8 @@ def stream_hourly_match_counts(spark: SparkSession, data_dir: str,
     q = jobs.hourly_match_counts_stream(_records_stream(spark, data_dir), value_regex, f"{root}/out",
                                         f"{root}/_checkpoint", available_now=True)
     q.awaitTermination()
-    return jobs.read_hourly_counts(spark, f"{root}/out").select("topic", "hour", "matches")
+    jobs.emit_open_hours(spark, f"{root}/out")
+    return jobs.read_final_hours(spark, f"{root}/out")
 
 
 def stream_watermark_final_hours(spark: SparkSession, data_dir: str,
@@ -64,8 +69,8 @@ def stream_watermark_final_hours(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Matching records per topic and UTC hour, each hour emitted once it is final.
 
-    Unlike :func:`stream_hourly_match_counts`, which keeps every hour's count
-    up to date, this job appends an hour only when the watermark (newest
+    Unlike :func:`stream_hourly_match_counts`, which corrects hours however
+    late a record arrives, this job appends an hour only when the watermark (newest
     match time minus ``lateness``) has passed its end; hours still open when
     the input is consumed are not in the result yet.
     """
@@ -84,3 +89,24 @@ def stream_compacted_state(spark: SparkSession, data_dir: str, topic: str = "use
                                     f"{root}/_checkpoint", available_now=True)
     q.awaitTermination()
     return jobs.read_compacted_state(spark, f"{root}/out")
+
+
+def stream_silent_devices(spark: SparkSession, data_dir: str, topic: str = "device-telemetry", hours: int = 24,
+                          out_dir: str | None = None) -> DataFrame:
+    """Devices that stopped reporting for over a day, and when they resumed."""
+    root = out_dir or fresh_folder(spark, "stream-silent")
+    q = jobs.silent_devices_stream(_records_stream(spark, data_dir), topic, f"{root}/out", f"{root}/_checkpoint", hours, available_now=True)
+    q.awaitTermination()
+    return jobs.read_silences(spark, f"{root}/out")
+
+
+def stream_restore_check(spark: SparkSession, data_dir: str, topic: str = "payments", out_dir: str | None = None) -> DataFrame:
+    """Records of a topic that never arrived in its restored copy, read back from the log by their positions."""
+    root = out_dir or fresh_folder(spark, "stream-restore")
+    restored = jobs.read_record_stream(spark, f"{data_dir.rstrip('/')}/{{restored_records}}.parquet")
+    q = jobs.restore_check_stream(_records_stream(spark, data_dir), restored, topic, f"{root}/out", f"{root}/_checkpoint", available_now=True)
+    q.awaitTermination()
+    jobs.report_open(spark, f"{root}/out")
+    missing = small_side(jobs.read_missing(spark, f"{root}/out").select(*RECORD_KEY))
+    found = select_topics(read_records(spark, data_dir), topic).select(*RECORD_COLUMNS).join(missing, RECORD_KEY, "left_semi")
+    return distinct_records(decode(found))

@@ -1,19 +1,13 @@
 """Exactly-once folder output from micro-batches.
 
-A stream job removes copies of a record with Spark's streaming
-``dropDuplicates`` on the record key, whose state lives in the query's
-checkpoint, so each batch only looks up its own keys rather than re-reading
-everything written before. Each batch then replaces the folder
-``batch=<id>`` under ``out_dir``. When a run stops after writing a batch but
-before committing it, the restarted query re-runs that batch id from the
-same input files and the same committed state, and rewrites the same rows
-over the same folder, so no row is written twice.
-
-On a cluster the de-duplication state grows with the number of distinct
-records, so run these jobs with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass`` set to
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
-which keeps it on executor disk and checkpoints it incrementally.
+Each batch replaces the folder ``batch=<id>`` under ``out_dir``. When a run
+stops after writing a batch but before committing it, the restarted query runs
+that batch id again from the same input and writes the same rows over the same
+folder.
+
+Copies of a record may arrive at any time. The positions written so far are
+kept beside the output, and a batch reads those within its own offset span of
+each partition, so neither memory nor a state store grows with the log.
 """
 
 from __future__ import annotations
@@ -21,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logsift import sinks
+from logsift.operators.compaction import folder_exists, offset_spans
+from logsift.operators.ranges import apply_plan
+from logsift.operators.records import distinct_records
+from logsift.schemas import RECORD_KEY
 
 
 def write_batch(batch: DataFrame, batch_id: int, out_dir: str, fmt: str = "parquet") -> str:
@@ -33,3 +31,18 @@ def write_batch(batch: DataFrame, batch_id: int, out_dir: str, fmt: str = "parqu
     else:
         raise ValueError(f"unknown output format {fmt!r}")
     return target
+
+
+def write_new_records(batch: DataFrame, batch_id: int, out_dir: str, fmt: str = "parquet") -> None:
+    """Write the records of a batch that no other batch has written, each once."""
+    spark, written = batch.sparkSession, f"{out_dir}/_positions"
+    rows = distinct_records(batch)
+    if folder_exists(spark, written):
+        others = spark.read.schema("topic string, partition int, offset long, batch long").parquet(written).where(f"batch <> {batch_id}")
+        rows = rows.join(apply_plan(others.select(*RECORD_KEY), offset_spans(batch)), RECORD_KEY, "left_anti")
+    rows.persist()
+    try:
+        write_batch(rows, batch_id, out_dir, fmt)
+        rows.select(*RECORD_KEY).write.mode("overwrite").parquet(f"{written}/batch={batch_id}")
+    finally:
+        rows.unpersist()

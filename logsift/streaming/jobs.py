@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logsift import sinks
-from logsift.functions.instants import utc_hour
 from logsift.functions.regex import contains_match, validate_patterns
 from logsift.operators.compaction import merge_into_archive
 from logsift.operators.records import decode
 from logsift.schemas import DECODED_SCHEMA, RECORD_KEY, STORED_SCHEMA
 from logsift.sources.tables import select_topics
-from logsift.streaming.exactly_once import write_batch
+from logsift.streaming.exactly_once import write_new_records
+from logsift.streaming.folders import (compare_batch, content_hash, count_batch, emit_open_hours, merge_state, read_compacted_state,
+                                       read_final_hours, read_hourly_counts, read_missing, read_silences, report_open, watch_batch)
 
 
 def read_record_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,17 +38,16 @@ def search_stream_to_jsonl(stream: DataFrame, topic: str, value_regex: str, out_
                            available_now: bool = False) -> StreamingQuery:
     """Append every new match of the pattern to JSON Lines, each record once."""
     validate_patterns(stream.sparkSession, value_regex)
-    matches = decode(select_topics(stream, topic)).where(contains_match("value", value_regex)) \
-        .dropDuplicates(RECORD_KEY)
-    return _start(matches, lambda b, i: write_batch(b, i, out_dir, "jsonl"), checkpoint, available_now,
+    matches = decode(select_topics(stream, topic)).where(contains_match("value", value_regex))
+    return _start(matches, lambda b, i: write_new_records(b, i, out_dir, "jsonl"), checkpoint, available_now,
                   "search-to-jsonl")
 
 
 def backup_stream_to_parquet(stream: DataFrame, topic: str, out_dir: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
     """Back up every record of a topic to Parquet once, decoded."""
-    rows = decode(select_topics(stream, topic)).dropDuplicates(RECORD_KEY)
-    return _start(rows, lambda b, i: write_batch(b, i, out_dir, "parquet"), checkpoint, available_now,
+    rows = decode(select_topics(stream, topic))
+    return _start(rows, lambda b, i: write_new_records(b, i, out_dir, "parquet"), checkpoint, available_now,
                   "backup-to-parquet")
 
 
@@ -69,30 +69,19 @@ def dedupe_stream_to_archive(stream: DataFrame, archive: str, checkpoint: str,
                   "dedupe-archive")
 
 
-def _write_counts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    counts = batch.groupBy("topic", utc_hour("timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("matches"), F.max("timestamp").alias("newest"))
-    write_batch(counts, batch_id, f"{out_dir}/counts")
-
-
 def hourly_match_counts_stream(stream: DataFrame, value_regex: str, out_dir: str, checkpoint: str,
                                lateness: str = "7 days", available_now: bool = False) -> StreamingQuery:
-    """Count matching records per topic and UTC hour, each record once.
-
-    Copies of a record are removed by a streaming de-duplication on
-    ``(topic, partition, offset, timestamp)`` under a watermark that trails
-    the newest match time by ``lateness``: its state is purged as the
-    watermark passes, and records later than that are dropped. Each batch
-    writes the counts of the records it adds, keyed by batch id; read the
-    running totals with :func:`read_hourly_counts`.
+    """Count matching records per topic and UTC hour, each record once, however late it arrives.
+
+    An hour is emitted when a record ``lateness`` newer than its end has
+    arrived, and again if a later record corrects it. Read what was emitted
+    with :func:`read_final_hours`, and the current counts of all hours with
+    :func:`read_hourly_counts`; :func:`emit_open_hours` emits the rest when
+    the input ends.
     """
     validate_patterns(stream.sparkSession, value_regex)
-    matches = (decode(stream).where(contains_match("value", value_regex))
-               .select(*RECORD_KEY, "timestamp")
-               .withWatermark("timestamp", lateness)
-               .dropDuplicates([*RECORD_KEY, "timestamp"]))
-    return _start(matches, lambda b, i: _write_counts(b, i, out_dir), checkpoint, available_now,
-                  "hourly-match-counts")
+    rows = stream.select(*RECORD_KEY, "timestamp", contains_match(F.col("value").cast("string"), value_regex).alias("matched"))
+    return _start(rows, lambda b, i: count_batch(b, i, out_dir, lateness), checkpoint, available_now, "hourly-match-counts")
 
 
 def final_hourly_counts_stream(stream: DataFrame, value_regex: str, out_dir: str, checkpoint: str,
@@ -134,64 +123,26 @@ def read_final_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(FINAL_COUNT_SCHEMA).parquet(out_dir)
 
 
-COUNT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("hour", T.TimestampType()),
-                             T.StructField("matches", T.LongType()), T.StructField("newest", T.TimestampType()),
-                             T.StructField("batch", T.LongType())])
-
-
-def read_hourly_counts(spark: SparkSession, out_dir: str, lateness_hours: int = 24 * 7) -> DataFrame:
-    """Counts per (topic, hour) so far; ``final`` once the hour is past the lateness allowance."""
-    written = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/counts")
-    counts = written.groupBy("topic", "hour").agg(F.sum("matches").cast("long").alias("matches"))
-    newest = written.agg(F.max("newest")).first()[0]
-    cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
-    return counts.withColumn("final", F.col("hour") <= cutoff)
-
-
-def _write_state(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
-
-
 def compacted_state_stream(stream: DataFrame, topic: str, out_dir: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
-    """Maintain the deciding record per (key, partition) of a compacted topic.
+    """Maintain the current value per key of a compacted topic in a keyed table; read it with :func:`read_compacted_state`."""
+    rows = select_topics(stream, topic).where(F.col("key").isNotNull()).select(*RECORD_KEY, "timestamp", "key", "value")
+    return _start(rows, lambda b, i: merge_state(b, i, out_dir), checkpoint, available_now, "compacted-state")
 
-    A streaming aggregation keeps, per key and partition, the record with the
-    highest offset (a ``max`` of a struct, so duplicates and out-of-order
-    arrivals change nothing). Each batch's updated groups are written to a
-    keyed update log; :func:`read_compacted_state` resolves keys across
-    partitions and drops tombstones.
-    """
-    latest = (select_topics(stream, topic).where(F.col("key").isNotNull())
-              .groupBy("topic", "key", "partition")
-              .agg(F.max(F.struct("offset", "timestamp", "value")).alias("w"))
-              .select("topic", "key", "partition", F.col("w.offset").alias("offset"),
-                      F.col("w.timestamp").alias("timestamp"), F.col("w.value").alias("value")))
-    writer = (latest.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_state(b, i, out_dir))
-              .option("checkpointLocation", checkpoint).queryName("compacted-state"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+
+def silent_devices_stream(stream: DataFrame, topic: str, out_dir: str, checkpoint: str, hours: int = 24,
+                          available_now: bool = False) -> StreamingQuery:
+    """Raise an alert for each device that stops reporting for over ``hours`` hours; read them with :func:`read_silences`."""
+    rows = select_topics(stream, topic).select("timestamp", F.col("key").alias("device"))
+    return _start(rows, lambda b, i: watch_batch(b, i, out_dir, hours), checkpoint, available_now, "silent-devices")
 
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("key", T.BinaryType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.BinaryType()),
-    T.StructField("batch", T.LongType()),
-])
-
-
-def read_compacted_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current value per key from the update log: live keys only, decoded."""
-    updates = spark.read.schema(STATE_SCHEMA).parquet(f"{out_dir}/updates")
-    per_partition = updates.groupBy("topic", "key", "partition").agg(
-        F.max(F.struct("offset", "timestamp", "value")).alias("w"))
-    decided = per_partition.groupBy("topic", "key").agg(
-        F.max(F.struct(F.col("w.timestamp").alias("timestamp"), F.col("partition"),
-                       F.col("w.offset").alias("offset"), F.col("w.value").alias("value"))).alias("d"))
-    return decided.where(F.col("d.value").isNotNull()).select(
-        "topic", F.col("key").cast("string").alias("key"), F.col("d.value").cast("string").alias("value"),
-        F.col("d.partition").alias("partition"), F.col("d.offset").alias("offset"))
+def restore_check_stream(source: DataFrame, restored: DataFrame, topic: str, out_dir: str, checkpoint: str, wait: str = "1 day",
+                         available_now: bool = False) -> StreamingQuery:
+    """Report records of a topic that don't arrive in its restored copy within ``wait``; read them with :func:`read_missing`."""
+    sides = [select_topics(side, topic).select(*RECORD_KEY, "timestamp", content_hash(), F.lit(copy).alias("copy"))
+             for side, copy in ((source, False), (restored, True))]
+    return _start(sides[0].union(sides[1]), lambda b, i: compare_batch(b, i, out_dir, wait), checkpoint, available_now, "restore-check")
 
 
 def read_stream_output(spark: SparkSession, out_dir: str, fmt: str) -> DataFrame:
