@@ -2,15 +2,17 @@
 
 Requests are not run one by one from the driver. Instead each request is
 expanded to the partitions it reads, with its offset bounds resolved as
-columns, and all requests are matched against the records in one join:
+columns, and one read of the log serves all of them:
 
 1. Offset specs resolve against per-partition stored extents (``-2`` is the
    lowest stored offset, ``-1`` one past the highest).
 2. Instants resolve by seek through an hourly index: the lowest offset of
    each (partition, hour) and a suffix minimum over hours, refined inside
    the instant's own hour. A seek never scans more than one hour of records.
-3. Records join the (request, partition) bounds; rows are grouped by pattern
-   inside each task so every pattern is compiled once per task.
+3. Each record is tested once against every distinct pair of patterns, and
+   keeps the pairs that it matches. A request's matches are those below its
+   end less those below its start, both read off running counts, so requests
+   aren't paired with records.
 
 A request that the broker would reject (a spec naming an unknown partition
 or a topic it does not read) is reported with a status instead of a count.
@@ -27,7 +29,7 @@ from logsift.functions.instants import instant_column, utc_hour
 from logsift.functions.offsets import spec_entries
 from logsift.functions.regex import contains_match
 from logsift.operators.broker import latest_offset_snapshot
-from logsift.operators.joins import small_side
+from logsift.operators.ordered import aggregate_below
 from logsift.operators.requests import split_valid
 from logsift.session import materialize
 from logsift.sources.tables import read_records, read_table
@@ -98,21 +100,14 @@ def run_requests(requests: DataFrame, records: DataFrame, snapshots: DataFrame)
                                         idle.alias("idle"), "key_regex", "value_regex"))
     status = _spec_problems(valid, stats).groupBy("request_id").agg(F.min("status").alias("status"))
     readable = bounds.where(F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("start") < F.col("end")))
-    hits = None
-    for group in _pattern_groups(readable):
-        counted = _count_matches(records, readable, group)
-        hits = counted if hits is None else hits.unionByName(counted)
+    hits = _count_matches(records, readable)
     ends = latest_offset_snapshot(snapshots).select(*PARTITION, "log_end_offset")
     behind = (bounds.select("request_id", *PARTITION).join(stats, PARTITION).join(ends, PARTITION)
               .where(F.col("hi") < F.col("log_end_offset")).groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("_behind")))
     idle_parts = bounds.where("idle").groupBy("request_id").agg(F.count(F.lit(1)).alias("_idle"))
     out = valid.select("request_id").join(status, "request_id", "left")
-    if hits is not None:
-        out = out.join(hits, "request_id", "left")
-    else:
-        out = out.withColumn("_n", F.lit(None).cast("long"))
-    out = out.join(behind, "request_id", "left").join(idle_parts, "request_id", "left")
+    out = out.join(hits, "request_id", "left").join(behind, "request_id", "left").join(idle_parts, "request_id", "left")
     return out.select(
         "request_id",
         F.coalesce("status", F.lit("ok")).alias("status"),
@@ -122,81 +117,31 @@ def run_requests(requests: DataFrame, records: DataFrame, snapshots: DataFrame)
     )
 
 
-#: Patterns per bitmask: each distinct pattern is one bit of a long.
-PATTERNS_PER_PASS = 63
+def _count_matches(records: DataFrame, readable: DataFrame) -> DataFrame:
+    """Distinct matching records per request, ``_n``, within its bounds on each partition.
 
-
-def _pattern_groups(readable: DataFrame) -> list[tuple[list[str], list[str], dict]]:
-    """Split the distinct (key, value) pattern pairs into passes of at most 63 patterns each.
-
-    Only the distinct pattern pairs and the topics they read reach the
-    driver, never the requests themselves.
+    The driver lists the distinct pattern pairs with the topics they are used
+    on, never the requests. A pair without patterns matches every record.
     """
-    pairs = (readable.groupBy("key_regex", "value_regex")
-             .agg(F.collect_set("topic").alias("topics")).collect())
-    groups: list[tuple[list[str], list[str], dict]] = []
-    keys: list[str] = []
-    values: list[str] = []
-    topics: dict = {}
-    for row in sorted(pairs, key=lambda r: (r.key_regex or "", r.value_regex or "")):
-        if len({*keys, row.key_regex} - {None}) > PATTERNS_PER_PASS or len({*values, row.value_regex} - {None}) > PATTERNS_PER_PASS:
-            groups.append((keys, values, topics))
-            keys, values, topics = [], [], {}
-        for known, pattern in ((keys, row.key_regex), (values, row.value_regex)):
-            if pattern is not None and pattern not in known:
-                known.append(pattern)
-        for which, pattern in (("k", row.key_regex), ("v", row.value_regex)):
-            topics.setdefault((which, pattern), set()).update(row.topics)
-        topics.setdefault(("pair", row.key_regex, row.value_regex), True)
-    if topics:
-        groups.append((keys, values, topics))
-    return groups
-
-
-def _bits(column: str, patterns: list[str], topics: dict, which: str):
-    """A long with bit i set where the text matches pattern i (only on topics that use it)."""
-    text = F.col(column).cast("string")
-    total = F.lit(0).cast("long")
-    for i, pattern in enumerate(patterns):
-        used = F.col("topic").isin(sorted(topics[(which, pattern)]))
-        hit = F.when(used & F.coalesce(contains_match(text, pattern), F.lit(False)), F.lit(1 << i).cast("long"))
-        total = total + F.coalesce(hit, F.lit(0).cast("long"))
-    return total
-
-
-def _index(column: str, patterns: list[str]):
-    expr = None
-    for i, pattern in enumerate(patterns):
-        cond = F.col(column) == F.lit(pattern)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr if expr is not None else F.lit(None).cast("int")
-
-
-def _count_matches(records: DataFrame, readable: DataFrame, group) -> DataFrame:
-    """Matches per request for the requests whose patterns are in this pass."""
-    keys, values, topics = group
-    pairs = [(k, v) for (tag, *kv) in topics if tag == "pair" for k, v in [kv]]
-    in_group = F.lit(False)
-    for k, v in pairs:
-        same_k = F.col("key_regex").isNull() if k is None else (F.col("key_regex") == F.lit(k))
-        same_v = F.col("value_regex").isNull() if v is None else (F.col("value_regex") == F.lit(v))
-        in_group = in_group | (same_k & same_v)
-    side = readable.where(in_group).select(
-        "request_id", *PARTITION, "start", "end",
-        _index("key_regex", keys).alias("key_bit"), _index("value_regex", values).alias("value_bit"))
-    read_topics = sorted({t for (tag, *rest), ts in topics.items() if tag in ("k", "v") for t in ts}
-                         | {r.topic for r in side.select("topic").distinct().collect()})
-    flagged = (records.where(F.col("topic").isin(read_topics))
-               .select(*PARTITION, "offset", _bits("key", keys, topics, "k").alias("kb"),
-                       _bits("value", values, topics, "v").alias("vb"))
-               .groupBy(*PARTITION, "offset").agg(F.max("kb").alias("kb"), F.max("vb").alias("vb")))
-    def has(bits: str, idx: str):
-        return F.col(idx).isNull() | F.expr(f"(({bits} >> {idx}) & 1) = 1")
-
-    joined = (flagged.join(small_side(side), PARTITION)
-              .where((F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))
-                     & has("kb", "key_bit") & has("vb", "value_bit")))
-    return joined.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
+    spark, patterns = records.sparkSession, ["key_regex", "value_regex"]
+    pairs = readable.groupBy(*patterns).agg(F.collect_set("topic").alias("topics")).collect()
+    hits = []
+    for i, pair in enumerate(pairs):
+        matched = F.col("topic").isin(pair.topics)
+        for column, pattern in (("key", pair.key_regex), ("value", pair.value_regex)):
+            if pattern is not None:
+                matched = matched & contains_match(F.col(column).cast("string"), pattern)
+        hits.append(F.when(matched, F.lit(i)))
+    found = F.array_compact(F.array(*hits)) if hits else F.array().cast("array<int>")
+    topics = sorted({t for pair in pairs for t in pair.topics})
+    points = records.where(F.col("topic").isin(topics)).select(*PARTITION, "offset", found.alias("_pairs")).where(F.size("_pairs") > 0) \
+        .dropDuplicates([*PARTITION, "offset"]).select(*PARTITION, F.col("offset").alias("pos"), F.explode("_pairs").alias("_pair"))
+    numbered = spark.createDataFrame([(i, p.key_regex, p.value_regex) for i, p in enumerate(pairs)], "_pair int, _key string, _value string")
+    asked = readable.join(F.broadcast(numbered), F.col("key_regex").eqNullSafe(F.col("_key")) & F.col("value_regex").eqNullSafe(F.col("_value")))
+    ends = F.explode(F.array(F.struct(F.col("start").alias("pos"), F.lit(-1).alias("sign")), F.struct(F.col("end").alias("pos"), F.lit(1).alias("sign"))))
+    marks = asked.select("request_id", *PARTITION, "_pair", ends.alias("_e")).select("request_id", *PARTITION, "_pair", "_e.*")
+    below = aggregate_below(points, marks, ["_pair", *PARTITION], F.lit(1), "sum", "_below")
+    return below.groupBy("request_id").agg(F.sum(F.col("sign") * F.col("_below")).alias("_n"))
 
 
 def _spec_problems(valid: DataFrame, stats: DataFrame) -> DataFrame:
