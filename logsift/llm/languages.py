@@ -198,7 +198,9 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
             block = Block.of(batch.column("text"), after=" ")
             words = block.words(~is_letter(block.data))
             at = [rng.integers(a, b, min(runs_per_text, b - a)) for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
-            runs = [[words.data[words.starts[i] : words.ends[i]][:LONGEST].tobytes() for i in some.tolist()] for some in at]
+            # of a longer run any part may teach, as scripts without spaces have runs of whole sentences
+            begin = [words.starts[i] + rng.integers(0, np.maximum(words.ends[i] - words.starts[i] - LONGEST, 0) + 1) for i in at]
+            runs = [[words.data[a : min(a + LONGEST, b)].tobytes() for a, b in zip(x.tolist(), words.ends[i].tolist())] for x, i in zip(begin, at)]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(runs, pa.list_(pa.binary()))], ["lang", "runs"])
 
     found: dict[str, list[bytes]] = {}
@@ -223,6 +225,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], t
 
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Rows of ``docs`` whose text has a language; a null ``lang`` is filled in."""
+    """Rows of ``docs`` whose text has a language; a null ``lang`` is filled in.
+
+    A model that has learned no language only tells texts with letters from
+    those without, so all texts with a letter stay and ``lang`` as it is.
+    """
+    if not model.languages:
+        return docs.where(F.col(f"`{text}`").rlike(r"\p{L}"))
     return rows_of(identify_languages(with_rows(docs, text), model, ["_row", text], text).where(F.col("lang_pred") != UNKNOWN)
                     .withColumn("_row", F.col("_row").withField(lang, F.coalesce(F.col("_row").getField(lang), "lang_pred"))), docs, text)

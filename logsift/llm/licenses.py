@@ -150,15 +150,21 @@ class LicenseIndex:
                 if before is not None and shift - before <= band // 2:
                     continue  # the band around the last shift covers it
                 before = shift
-                begin, end = max(shift - band, done), shift + len(template) + band + 1
-                if min(end, len(own)) - begin < max(least * len(template), 1):
-                    continue
-                if most_equal(template, own[begin:end], shift - begin, band) < least * len(template):
-                    continue
-                a, b, equal = align(template, own[begin:end], shift - begin, band)
-                if equal >= least * len(template) and all(holds(own[begin + a : begin + b], x) for x in self.phrases[k]):
-                    done = begin + b
-                    passages[row].append((equal, equal / len(template), k, begin + a, done))
+                waiting = [(max(shift - band, done), min(shift + len(template) + band + 1, len(own)))]
+                while waiting:
+                    begin, end = waiting.pop()
+                    if end - begin < max(least * len(template), 1):
+                        continue
+                    if most_equal(template, own[begin:end], shift - begin, band) < least * len(template):
+                        continue
+                    a, b, equal = align(template, own[begin:end], shift - begin, band)
+                    if equal < least * len(template):
+                        continue
+                    # a lesser copy may stand on either side of the best one
+                    waiting += [(begin, begin + a), (begin + b, end)]
+                    if all(holds(own[begin + a : begin + b], x) for x in self.phrases[k]):
+                        done = max(done, begin + b)
+                        passages[row].append((equal, equal / len(template), k, begin + a, begin + b))
         out, outside = [], signs(block.data)
         for row, found in passages.items():
             text = slice(block.offsets[row], block.offsets[row + 1])

@@ -104,5 +104,5 @@ class SourceMix:
         """The mix: rows of ``docs`` as often as it takes them, with their own columns."""
         columns = [F.col(f"`{c}`") for c in docs.columns]
         rows = docs.select(F.struct(*columns).alias("_doc"), F.col(self.source).alias("_of"), place(self.key).alias("_place"))
-        return self.times(rows, "_of", F.col("_place")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"), F.lit(1)))) \
-            .where("_times > 0").select("_doc.*")
+        copies = F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int")))  # none for documents that the mix leaves out
+        return self.times(rows, "_of", F.col("_place")).withColumn("_copy", copies).select("_doc.*")

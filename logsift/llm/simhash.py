@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.components import connected_components
 from logsift.llm.texts import Block, map_texts
+from logsift.operators.components import connected_components
 from logsift.session import materialize
 
 #: Blocks beyond the distance. Keys that more than CROWDED fingerprints share are taken apart with more blocks.

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.components import connected_components
 from logsift.operators.joins import small_side
+from logsift.operators.components import connected_components
 from logsift.session import materialize
 
 #: Share of the pairs at the threshold that meet in a cell; standard errors that an estimate may be off.

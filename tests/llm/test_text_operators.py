@@ -209,3 +209,16 @@ def test_empty_tables_give_empty_results(spark, tokenizers):
                   identify_languages(none, learn_languages(none), ["doc_id"]), score_texts(none, learn_windows(none), ["doc_id"]),
                   pack_documents(none, os.path.join(tokenizers, "byte_bpe_50k.json"))):
         assert found.count() == 0
+
+
+def test_neighbouring_notices_are_all_found(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    lesser = "Licensed under the Apache License 2.0"
+    found = lambda text: [(r.start, r.end) for r in scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()]
+    for parts in ([lesser, notice], [notice, lesser], [notice, notice, lesser, notice], [lesser, lesser]):
+        for joint in (". ", " and also ", "\n\nfurther text stands here\n"):
+            spans, at = [], 0
+            for part in parts:
+                spans.append((at, at + len(part)))
+                at += len(part) + len(joint)
+            assert found(joint.join(parts)) == spans
