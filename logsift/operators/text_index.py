@@ -88,8 +88,8 @@ def add_to_index(records: DataFrame, folder: str) -> str:
                     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([rows.column("slot")[a].as_py()] * len(found), pa.string()),
                                                       pa.array(np.full(len(found), block[a]))], ["gram", "slot", "block"])
 
-    listed = _values(spark, folder, [batch]).select("slot", "block", "value").mapInArrow(grams, f"gram int, {PLACE}").distinct()
-    listed.repartitionByRange("gram", "slot", "block").sortWithinPartitions("gram", "slot", "block").write.parquet(f"{folder}/grams/batch={batch}")
+    listed = _values(spark, folder, [batch]).select("slot", "block", "value").mapInArrow(grams, f"gram int, {PLACE}")
+    listed.repartition("gram").sortWithinPartitions("gram", "slot", "block").write.parquet(f"{folder}/grams/batch={batch}")
     spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{folder}/batches")
     return batch
 
@@ -102,7 +102,7 @@ def blocks_with(spark: SparkSession, folder: str, batches: list[str], pattern: s
     wanted = wanted[np.linspace(0, len(wanted) - 1, min(LOOKED_UP, len(wanted))).astype(int)].tolist()
     grams = spark.read.schema(f"gram int, {PLACE}, batch string").parquet(f"{folder}/grams")
     return grams.where(F.col("batch").isin(batches) & F.col("gram").isin(wanted)) \
-        .groupBy("slot", "block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == len(wanted)).select("slot", "block")
+        .groupBy("slot", "block").agg(F.count_distinct("gram").alias("n")).where(F.col("n") == len(wanted)).select("slot", "block")
 
 
 def search_index(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

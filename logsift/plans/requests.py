@@ -125,16 +125,24 @@ def _count_matches(records: DataFrame, readable: DataFrame) -> DataFrame:
     """
     spark, patterns = records.sparkSession, ["key_regex", "value_regex"]
     pairs = readable.groupBy(*patterns).agg(F.collect_set("topic").alias("topics")).collect()
-    hits = []
+    # each pattern is tried once per record, on the topics that it is used on, however many pairs it is in
+    tested, hits = {}, []
+    for column, name in (("key", "key_regex"), ("value", "value_regex")):
+        for pattern in sorted({p[name] for p in pairs} - {None}):
+            used = sorted({t for p in pairs if p[name] == pattern for t in p.topics})
+            found = F.col("topic").isin(used) & contains_match(F.col(column).cast("string"), pattern)
+            tested[name, pattern] = F.coalesce(found, F.lit(False)).alias(f"_{len(tested)}")
+    place = {test: F.col(f"_{i}") for i, test in enumerate(tested)}
     for i, pair in enumerate(pairs):
         matched = F.col("topic").isin(pair.topics)
-        for column, pattern in (("key", pair.key_regex), ("value", pair.value_regex)):
-            if pattern is not None:
-                matched = matched & contains_match(F.col(column).cast("string"), pattern)
+        for name in patterns:
+            if pair[name] is not None:
+                matched = matched & place[name, pair[name]]
         hits.append(F.when(matched, F.lit(i)))
     found = F.array_compact(F.array(*hits)) if hits else F.array().cast("array<int>")
     topics = sorted({t for pair in pairs for t in pair.topics})
-    points = records.where(F.col("topic").isin(topics)).select(*PARTITION, "offset", found.alias("_pairs")).where(F.size("_pairs") > 0) \
+    points = records.where(F.col("topic").isin(topics)).select(*PARTITION, "offset", *tested.values()) \
+        .select(*PARTITION, "offset", found.alias("_pairs")) \
         .dropDuplicates([*PARTITION, "offset"]).select(*PARTITION, F.col("offset").alias("pos"), F.explode("_pairs").alias("_pair"))
     numbered = spark.createDataFrame([(i, p.key_regex, p.value_regex) for i, p in enumerate(pairs)], "_pair int, _key string, _value string")
     asked = readable.join(F.broadcast(numbered), F.col("key_regex").eqNullSafe(F.col("_key")) & F.col("value_regex").eqNullSafe(F.col("_value")))
