@@ -17,7 +17,7 @@ from logsift.llm.licenses import scan_licenses
 from logsift.llm.middles import fill_in_middle, original_text
 from logsift.llm.mixing import SourceMix
 from logsift.llm.packing import pack_documents
-from logsift.llm.pseudo_likelihood import learn_windows, score_texts
+from logsift.llm.pseudo_likelihood import learn_pieces, score_tokens, tokenize
 from logsift.llm.repeats import remove_repeats
 from logsift.llm.resampling import resample
 from logsift.llm.similar_vectors import similar_vectors
@@ -81,10 +81,10 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
-def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well a model of the whole corpus predicts each document's bytes from both sides."""
-    docs = read_table(spark, data_dir, "documents")
-    return score_texts(docs, learn_windows(docs), ["doc_id"])
+def document_likelihood(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How well a model of the whole corpus predicts each piece of a document from both sides."""
+    tokens = materialize(tokenize(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers), ["doc_id"]))
+    return score_tokens(tokens, learn_pieces(tokens))
 
 
 def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from logsift.llm.license_texts import LICENSES, NAMED
 from logsift.llm.licenses import LicenseIndex, scan_licenses
 from logsift.llm.mixing import SourceMix
 from logsift.llm.packing import hilbert_key, pack_documents
-from logsift.llm.pseudo_likelihood import learn_windows, score_texts
+from logsift.llm.pseudo_likelihood import PieceModel, learn_pieces, score_tokens, tokenize
 from logsift.llm.simhash import drop_similar, simhash_groups
 from logsift.llm.token_counts import count_tokens
 
@@ -174,20 +174,35 @@ def test_notices_of_other_licenses_and_versions_are_not_mistaken():
     assert [(x[0], x[1], x[2]) for x in got] == [(i, name, 1.0) for i, name in enumerate(NAMED)]
 
 
-def test_likelihood_prefers_the_corpus_to_shuffled_letters(spark):
-    rows = [(i, "the cat sat on the mat and the dog ran to the man " * 5) for i in range(20)]
-    odd = [(100, "".join(random.Random(1).sample(rows[0][1], len(rows[0][1])))), (101, None), (102, "")]
-    table = spark.createDataFrame(rows + odd, "doc_id long, text string")
-    got = {r.doc_id: r for r in score_texts(table, learn_windows(table.where("doc_id < 100")), ["doc_id"]).collect()}
-    assert got[0].per_byte > got[100].per_byte + 1 and got[0].log_likelihood == pytest.approx(got[0].per_byte * got[0].n_bytes)
-    assert (got[101].n_bytes, got[101].log_likelihood, got[102].per_byte) == (0, 0, None)
+def test_likelihood_prefers_the_order_of_the_corpus(spark, tokenizers):
+    rng, file = random.Random(4), f"{tokenizers}/byte_bpe_50k.json"
 
+    def sentence() -> str:
+        return f" the {rng.choice(['old', 'young'])} {rng.choice(['farmer', 'sailor', 'doctor'])} went to the {rng.choice(['market', 'river', 'harbour'])} and bought {rng.choice(['two', 'three'])} baskets of fish."
 
-def test_likelihood_model_learns_from_every_window(spark):
-    letters = [chr(c) for c in range(33, 127)]
-    rows = [(i, "".join(random.Random(i).choices(letters, k=9000))) for i in range(20)]
-    distinct = {f"\0\0{t}\0\0"[k : k + 5] for _, t in rows for k in range(len(t))}
-    assert len(distinct) > 170_000 and learn_windows(spark.createDataFrame(rows, "doc_id long, text string")).seen == len(distinct)
+    rows = [(i, "".join(sentence() for _ in range(30))) for i in range(60)]
+    mixed = " ".join(rng.sample(rows[0][1].split(), len(rows[0][1].split())))
+    odd = [(100, mixed), (101, None), (102, ""), (103, "日本語 ж"), (104, rows[0][1])]
+    tokens = tokenize(spark.createDataFrame(rows + odd, "doc_id long, text string"), file, ["doc_id"])
+    got = {r.doc_id: r for r in score_tokens(tokens, learn_pieces(tokens.where("doc_id < 100"))).collect()}
+    assert len(got) == len(rows + odd) and got[0].per_token > got[100].per_token + 2
+    assert got[0].log_likelihood == pytest.approx(got[0].per_token * got[0].n_tokens) and got[104].per_token == pytest.approx(got[0].per_token)
+    whole = Tokenizer.from_file(file)
+    assert all(got[i].n_tokens == len(whole.encode(t or "", add_special_tokens=False).ids) for i, t in rows + odd)
+    assert (got[101].log_likelihood, got[102].per_token) == (0, None) and got[103].per_token < got[0].per_token
+
+
+def test_likelihoods_of_all_pieces_sum_to_one():
+    model = PieceModel.start(np.random.default_rng(1).integers(0, 50, 300))
+    line, places, first = model.sequence(pa.array([np.arange(40, dtype=np.uint16).tobytes(), b"", np.arange(9, dtype=np.uint16).tobytes()]))
+    assert len(places) == 49 and first.tolist() == [0, 40, 40, 49]
+    for step in range(20):
+        model.train(line, places, 0.1)
+    total = 0
+    for piece in range(len(model.weights[3])):
+        line[places[20]] = piece
+        total += np.exp(model.score(line, places[20:21]))[0]
+    assert total == pytest.approx(1, abs=1e-4)
 
 
 def test_mix_comes_near_its_targets(spark):
@@ -205,8 +220,9 @@ def test_mix_comes_near_its_targets(spark):
 
 def test_empty_tables_give_empty_results(spark, tokenizers):
     none = spark.createDataFrame([], DOCS)
+    tokens = tokenize(none, os.path.join(tokenizers, "byte_bpe_50k.json"), ["doc_id"])
     for found in (simhash_groups(none), drop_similar(none), quality.drop_low_quality(none), SourceMix(none).report(), scan_licenses(none),
-                  identify_languages(none, learn_languages(none), ["doc_id"]), score_texts(none, learn_windows(none), ["doc_id"]),
+                  identify_languages(none, learn_languages(none), ["doc_id"]), score_tokens(tokens, learn_pieces(tokens)),
                   pack_documents(none, os.path.join(tokenizers, "byte_bpe_50k.json"))):
         assert found.count() == 0
 
