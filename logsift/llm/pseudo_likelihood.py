@@ -95,8 +95,8 @@ class PieceModel:
         ranks = np.full(1 << 16, len(order), np.int32)
         ranks[order] = np.arange(len(order))
         often, first = np.append(counts[order], 1).astype(float), [0]
-        while first[-1] < len(often):  # a class has a sixteenth of the pieces before it
-            first.append(min(len(often), first[-1] + max(1, first[-1] // 16)))
+        while first[-1] < len(often):  # a class has an eighth as many pieces as come before it
+            first.append(min(len(often), first[-1] + max(1, first[-1] // 8)))
         per_class = np.add.reduceat(often, first[:-1])
         rng = np.random.default_rng(seed)
         weights = [rng.normal(0, 0.3, (len(often) + 1, WIDTH)), rng.normal(0, (2 * SIDE * WIDTH) ** -0.5, (UNITS, 2 * SIDE * WIDTH)),
@@ -132,8 +132,8 @@ class PieceModel:
     def score(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of the piece at each place."""
         out = np.zeros(len(places))
-        for i in range(0, len(places), 1 << 14):
-            some = places[i : i + (1 << 14)]
+        for i in range(0, len(places), 1 << 15):
+            some = places[i : i + (1 << 15)]
             order = np.argsort(line[some], kind="stable")
             pieces = line[some[order]]
             _, units = self.look(line[some[order, None] + AROUND])
