@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logsift.operators.compaction import compacted_snapshot, without_deleted_keys
 from logsift.operators.consumers import resume_positions
 from logsift.operators.context import with_context
-from logsift.operators.patterns import json_field_inventory, json_fields, line_pattern
+from logsift.operators.patterns import json_field_inventory, json_fields, json_shape, line_pattern, shape_fields
 from logsift.plans.search import search_live_topic
 from tests.conftest import data_root
 from tests.fixtures import stored, ts
@@ -23,6 +23,16 @@ def test_json_fields_lists_paths_and_types():
         ("a.b[]", "array"), ("a.b[][]", "boolean"), ("é.d", "number"), ("", "object"), ("?", "array")])
 
 
+def test_objects_of_one_shape_have_the_same_fields(spark):
+    # Made-up objects with names and texts that look like other parts of JSON.
+    texts = [r'{"a":{"b":[1,{"c":null},[true]]},"a":"x","é.d":-1.5e+9,"":{},"~":[]}', r'{"~1" : "~\"2\":", "\\":"\\", "x\":y":[ -0 , "", "a:b" ,0.1E-2]}',
+             r'{"k:1":[[],[5],["5"],{}],"n":"{\"q\":1}"}', "{}", '{"long":"' + r'\n\"ab' * 50_000 + '","z":' + "[" * 50 + "7" + "]" * 50 + "}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_shape(F.col("t")).alias("shape")).collect()
+    assert len(rows) == len(texts) and all(shape_fields(r.shape) == json_fields(r.t) for r in rows)
+    like = spark.createDataFrame([('{"a":1,"b":["x"]}',), ('{"a":-20.5e3,"b":["y\\"1"]}',)], "t string")
+    assert [r.shape for r in like.select(json_shape(F.col("t")).alias("shape")).distinct().collect()] == ['{~"a":~,~"b":[~""]}']
+
+
 def test_json_inventory_counts_each_record_once(spark):
     # Made-up payloads: a copy, a repeated name, other order and spacing, and values that aren't one object.
     values = [b'{"a":1,"b":[1,2]}', b'{"a":1,"b":[1,2]}', b'{ "b": [3, "x"], "a": 2 }', b'{"a":1,"a":2}', b"{}", b"[1]", b'{"a":', None, b""]
