@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logsift import sinks
 from logsift.operators.ranges import BROADCAST_PARTITIONS, LogRange, RangePlan, apply_plan, partition_bounds
 from logsift.operators.records import decode, distinct_records
+from logsift.operators.restores import content_hashes
 from logsift.plans.search import search_records
 from logsift.schemas import DECODED_SCHEMA, RECORD_COLUMNS, RECORD_KEY
 from logsift.session import fresh_folder
@@ -140,14 +141,13 @@ def compare_backup(records: DataFrame, backup_rows: DataFrame, topics: str,
     backup), ``extra`` (in the backup, not in the slice), ``changed``
     (timestamp, key or value differ) or ``repeated`` (written more than once).
     Both sides are aggregated by the full record key and joined on it, so
-    every task holds an even share of keys whatever the partition sizes.
+    every task holds an even share of keys whatever the partition sizes. Only
+    keys and 128-bit hashes of the contents are shuffled, no payloads.
     """
-    expected = search_records(records, topics, log_range).select(
-        *RECORD_KEY, F.struct("timestamp", "key", "value").alias("_want"))
-    written = backup_rows.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.min(F.struct("timestamp", "key", "value")).alias("_low"),
-        F.max(F.struct("timestamp", "key", "value")).alias("_high"))
+    content = F.struct(*content_hashes())
+    expected = distinct_records(search_records(records, topics, log_range, dedupe=False).select(*RECORD_KEY, content.alias("_want")))
+    written = backup_rows.select(*RECORD_KEY, content.alias("_is")).groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("_is").alias("_low"), F.max("_is").alias("_high"))
     joined = expected.join(written, RECORD_KEY, "full_outer")
     problem = (F.when(F.col("_copies").isNull(), F.lit("missing"))
                .when(F.col("_want").isNull(), F.lit("extra"))
