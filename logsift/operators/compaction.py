@@ -90,7 +90,7 @@ def merge_into_archive(stored: DataFrame, archive: str, batch: str | None = None
     """
     spark = stored.sparkSession
     batch_id = batch if batch is not None else time.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    incoming = stored.select(*STORED_COLUMNS).dropDuplicates(RECORD_KEY)
+    incoming = distinct_records(stored.select(*STORED_COLUMNS))
     if folder_exists(spark, archive):
         present = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive) \
             .where(F.col("batch") != F.lit(str(batch_id))).select(*RECORD_KEY)

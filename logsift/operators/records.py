@@ -43,6 +43,9 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
     Stored copies of a log repeat whole records where backups overlapped.
     Copies are identical, so any one may stay. The shuffle is hashed on the
-    full record key, which spreads even a hot partition or key evenly.
+    full record key, which spreads even a hot partition or key evenly. Rows
+    are dealt out first and sorted only then: few of them are copies, so a
+    search for copies in each input split would sort all its payloads for
+    nothing.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)

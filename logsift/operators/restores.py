@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.instants import utc_hour
 from logsift.operators.joins import small_side
+from logsift.operators.records import distinct_records
 from logsift.schemas import RECORD_KEY
 
 PARTITION = ["topic", "partition"]
@@ -51,9 +52,8 @@ def differing_records(source: DataFrame, restored: DataFrame, hours: DataFrame)
     hours = small_side(hours)
     both = None
     for log, held in ((source, (1, 0)), (restored, (0, 1))):
-        rows = log.select(*RECORD_KEY, "timestamp", "key", "value", utc_hour("timestamp").alias("hour")) \
-            .join(hours, [*PARTITION, "hour"], "left_semi").dropDuplicates(RECORD_KEY) \
-            .select(*CONTENT, F.lit(held[0]).alias("_source"), F.lit(held[1]).alias("_restored"))
+        rows = distinct_records(log.select(*RECORD_KEY, "timestamp", "key", "value", utc_hour("timestamp").alias("hour"))
+                                .join(hours, [*PARTITION, "hour"], "left_semi")).select(*CONTENT, F.lit(held[0]).alias("_source"), F.lit(held[1]).alias("_restored"))
         both = rows if both is None else both.unionAll(rows)
     counted = both.groupBy(*CONTENT).agg(F.sum("_source").alias("source_records"), F.sum("_restored").alias("restored_records"))
     return counted.where("source_records <> restored_records")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from logsift.operators.consumers import resume_positions
+from logsift.operators.records import distinct_records
 from logsift.schemas import STORED_SCHEMA
 
 
@@ -32,3 +33,9 @@ def test_resume_positions_are_read_off_computed_figures(spark):
     found = resume_positions(log, log.where("offset >= 10"), commits, width=8)
     assert "Exchange" not in plan(found)
     assert [tuple(r) for r in found.collect()] == [("g", "t", 0, 30, 30, 0, 0)]
+
+
+def test_copies_are_dropped_after_rows_are_dealt_out(spark):
+    once = distinct_records(stored(spark))
+    assert not sorted_before_dealt(once)
+    assert once.count() == 40
