@@ -40,9 +40,5 @@ def write_new_records(batch: DataFrame, batch_id: int, out_dir: str, fmt: str =
     if folder_exists(spark, written):
         others = spark.read.schema("topic string, partition int, offset long, batch long").parquet(written).where(f"batch <> {batch_id}")
         rows = rows.join(apply_plan(others.select(*RECORD_KEY), offset_spans(batch)), RECORD_KEY, "left_anti")
-    rows.persist()
-    try:
-        write_batch(rows, batch_id, out_dir, fmt)
-        rows.select(*RECORD_KEY).write.mode("overwrite").parquet(f"{written}/batch={batch_id}")
-    finally:
-        rows.unpersist()
+    positions = spark.read.schema("topic string, partition int, offset long").format("json" if fmt == "jsonl" else fmt)
+    positions.load(write_batch(rows, batch_id, out_dir, fmt)).write.mode("overwrite").parquet(f"{written}/batch={batch_id}")

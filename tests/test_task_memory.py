@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from logsift.operators.consumers import resume_positions
 from logsift.operators.records import distinct_records
-from logsift.schemas import STORED_SCHEMA
+from logsift.schemas import RECORD_KEY, STORED_SCHEMA
+from logsift.streaming import jobs
 
 
 def stored(spark, n=40):
@@ -39,3 +40,18 @@ def test_copies_are_dropped_after_rows_are_dealt_out(spark):
     once = distinct_records(stored(spark))
     assert not sorted_before_dealt(once)
     assert once.count() == 40
+
+
+def test_streams_write_batches_without_caching_them(spark, scratch, monkeypatch):
+    stored(spark).write.parquet(f"{scratch}/log")
+
+    def refuse(*args):
+        raise AssertionError("cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    stream = jobs.read_record_stream(spark, f"{scratch}/log")
+    jobs.dedupe_stream_to_archive(stream, f"{scratch}/archive", f"{scratch}/a", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/archive").count() == 40
+    for start, out in ((jobs.backup_stream_to_parquet, "backup"), (lambda s, t, *a, **b: jobs.search_stream_to_jsonl(s, t, "a", *a, **b), "search")):
+        start(stream, "t", f"{scratch}/{out}", f"{scratch}/{out}-check", available_now=True).awaitTermination()
+        assert spark.read.parquet(f"{scratch}/{out}/_positions").select(*RECORD_KEY).distinct().count() == 40
