@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.payload import is_json_object
+from logsift.operators.records import distinct_records
 from logsift.schemas import RECORD_KEY
 
 #: Members whose texts are personal, wherever they are in a payload.
@@ -70,7 +71,8 @@ def mask_records(records: DataFrame) -> DataFrame:
             yield batch.map(lambda text: None if text is None else mask_object(text))
 
     text = F.col("value").cast("string")
-    rows = records.select(*RECORD_KEY, "timestamp", F.sha2(F.concat(F.lit(SALT.encode()), F.col("key")), 256).alias("key"),
-                          F.when(is_json_object(text), text).alias("_object"), F.col("value").isNull().alias("_null")).dropDuplicates(RECORD_KEY)
+    rows = distinct_records(records.select(
+        *RECORD_KEY, "timestamp", F.sha2(F.concat(F.lit(SALT.encode()), F.col("key")), 256).alias("key"),
+        F.when(is_json_object(text), text).alias("_object"), F.col("value").isNull().alias("_null")))
     reason = F.when(F.col("_null") | F.col("value").isNotNull(), F.lit(None)).when(F.col("_object").isNull(), NOT_AN_OBJECT).otherwise(REPEATED_NAME)
     return rows.withColumn("value", masked("_object")).select(*RECORD_KEY, "timestamp", "key", "value", reason.alias("withheld"))

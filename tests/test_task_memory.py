@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from logsift.operators.consumers import resume_positions
+from logsift.operators.masking import mask_records
 from logsift.operators.records import distinct_records
 from logsift.schemas import RECORD_KEY, STORED_SCHEMA
 from logsift.streaming import jobs
@@ -55,3 +56,9 @@ def test_streams_write_batches_without_caching_them(spark, scratch, monkeypatch)
     for start, out in ((jobs.backup_stream_to_parquet, "backup"), (lambda s, t, *a, **b: jobs.search_stream_to_jsonl(s, t, "a", *a, **b), "search")):
         start(stream, "t", f"{scratch}/{out}", f"{scratch}/{out}-check", available_now=True).awaitTermination()
         assert spark.read.parquet(f"{scratch}/{out}/_positions").select(*RECORD_KEY).distinct().count() == 40
+
+
+def test_masked_records_are_dealt_out_before_they_are_sorted(spark):
+    masked = mask_records(stored(spark))
+    assert not sorted_before_dealt(masked)
+    assert masked.count() == 40
