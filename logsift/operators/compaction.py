@@ -56,7 +56,8 @@ def without_deleted_keys(records: DataFrame, compacted: list[str]) -> DataFrame:
     without a key and those of topics that aren't in ``compacted``.
     """
     compact = F.col("topic").isin(compacted)
-    deleted = materialize(deciding_records(records.where(compact)).where(F.col("value").isNull()).select("topic", "key"))
+    marked = records.where(compact).withColumn("value", F.when(F.col("value").isNotNull(), F.lit(b"")))  # only whether there is one counts
+    deleted = materialize(deciding_records(marked).where(F.col("value").isNull()).select("topic", "key"))
     erasable = compact & F.col("key").isNotNull() & F.col("value").isNotNull()
     live = records.where(erasable).join(small_side(deleted), ["topic", "key"], "left_anti")
     return distinct_records(live.select(*STORED_COLUMNS).union(records.where(~erasable).select(*STORED_COLUMNS)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from logsift.operators.compaction import without_deleted_keys
 from logsift.operators.consumers import resume_positions
 from logsift.operators.masking import mask_records
 from logsift.operators.records import distinct_records
@@ -62,3 +63,9 @@ def test_masked_records_are_dealt_out_before_they_are_sorted(spark):
     masked = mask_records(stored(spark))
     assert not sorted_before_dealt(masked)
     assert masked.count() == 40
+
+
+def test_purged_records_are_dealt_out_before_they_are_sorted(spark):
+    purged = without_deleted_keys(stored(spark), ["other"])
+    assert not sorted_before_dealt(purged)
+    assert purged.count() == 40
