@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from logsift.operators.compaction import without_deleted_keys
 from logsift.operators.consumers import resume_positions
 from logsift.operators.masking import mask_records
-from logsift.operators.records import distinct_records
+from logsift.operators.records import decode, distinct_records
 from logsift.schemas import RECORD_KEY, STORED_SCHEMA
 from logsift.streaming import jobs
 
@@ -44,6 +44,12 @@ def test_copies_are_dropped_after_rows_are_dealt_out(spark):
     assert once.count() == 40
 
 
+def test_decoded_copies_are_dropped_after_rows_are_dealt_out(spark):
+    once = distinct_records(decode(stored(spark)))
+    assert not sorted_before_dealt(once)
+    assert once.count() == 40
+
+
 def test_streams_write_batches_without_caching_them(spark, scratch, monkeypatch):
     stored(spark).write.parquet(f"{scratch}/log")
 
