@@ -30,7 +30,9 @@ from logsift.functions.offsets import spec_entries
 from logsift.functions.regex import contains_match
 from logsift.operators.broker import latest_offset_snapshot
 from logsift.operators.ordered import aggregate_below
+from logsift.operators.records import distinct_records
 from logsift.operators.requests import split_valid
+from logsift.schemas import RECORD_KEY
 from logsift.session import materialize
 from logsift.sources.tables import read_records, read_table
 
@@ -141,9 +143,10 @@ def _count_matches(records: DataFrame, readable: DataFrame) -> DataFrame:
         hits.append(F.when(matched, F.lit(i)))
     found = F.array_compact(F.array(*hits)) if hits else F.array().cast("array<int>")
     topics = sorted({t for pair in pairs for t in pair.topics})
-    points = records.where(F.col("topic").isin(topics)).select(*PARTITION, "offset", *tested.values()) \
-        .select(*PARTITION, "offset", found.alias("_pairs")) \
-        .dropDuplicates([*PARTITION, "offset"]).select(*PARTITION, F.col("offset").alias("pos"), F.explode("_pairs").alias("_pair"))
+    matched = records.where(F.col("topic").isin(topics)).select(*RECORD_KEY, *tested.values()) \
+        .select(*RECORD_KEY, found.alias("_pairs")).where(F.size("_pairs") > 0)
+    # running counts read their points twice, so patterns are tried before
+    points = materialize(distinct_records(matched)).select(*PARTITION, F.col("offset").alias("pos"), F.explode("_pairs").alias("_pair"))
     numbered = spark.createDataFrame([(i, p.key_regex, p.value_regex) for i, p in enumerate(pairs)], "_pair int, _key string, _value string")
     asked = readable.join(F.broadcast(numbered), F.col("key_regex").eqNullSafe(F.col("_key")) & F.col("value_regex").eqNullSafe(F.col("_value")))
     ends = F.explode(F.array(F.struct(F.col("start").alias("pos"), F.lit(-1).alias("sign")), F.struct(F.col("end").alias("pos"), F.lit(1).alias("sign"))))

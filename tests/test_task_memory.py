@@ -8,6 +8,7 @@ from logsift.operators.compaction import without_deleted_keys
 from logsift.operators.consumers import resume_positions
 from logsift.operators.masking import mask_records
 from logsift.operators.records import decode, distinct_records
+from logsift.plans.requests import _count_matches
 from logsift.schemas import RECORD_KEY, STORED_SCHEMA
 from logsift.streaming import jobs
 
@@ -75,3 +76,12 @@ def test_purged_records_are_dealt_out_before_they_are_sorted(spark):
     purged = without_deleted_keys(stored(spark), ["other"])
     assert not sorted_before_dealt(purged)
     assert purged.count() == 40
+
+
+def test_patterns_are_tried_once_per_record(spark, scratch):
+    stored(spark).write.parquet(f"{scratch}/log")
+    asked = spark.createDataFrame([(1, "t", 0, 5, 25, None, '"a"'), (2, "t", 0, 0, 40, "^1", None)],
+                                  "request_id long, topic string, partition int, start long, end long, key_regex string, value_regex string")
+    found = _count_matches(spark.read.parquet(f"{scratch}/log"), asked)
+    assert "FileScan" not in plan(found)
+    assert {r.request_id: r._n for r in found.collect()} == {1: 20, 2: 11}
