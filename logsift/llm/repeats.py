@@ -1,7 +1,7 @@
 """Find and remove passages that an earlier document already holds, to the byte.
 
 Equal strings of ``length`` bytes are found by sorting suffixes with bucket
-pointers: strings start in buckets of equal 8-grams, and a bucket is refined by
+pointers: strings start in buckets of equal 5-grams, and a bucket is refined by
 sorting its strings on the buckets that start behind what is known to be equal.
 Refined buckets are used again by the next step, so few steps reach the length.
 
@@ -39,12 +39,16 @@ from logsift.session import materialize
 GRAM = 16
 #: Bytes of an anchor. Different strings that share one cost time, but change nothing.
 ANCHOR_BYTES = 6
+#: Strings hashed at once, so that the figures stay in the processor's cache.
+AT_ONCE = 1 << 15
 #: Blocks of text for each range of anchors.
 BLOCKS_PER_RANGE = 4
 #: Strings of an anchor in more documents than this are sent by their own hash, so that no range gets them all.
 CROWDED = 10_000
-#: Bytes refined at once in a range.
-REFINED_BYTES = 2 << 20
+#: Bytes of the grams that refinement starts from.
+FIRST = 5
+#: Bytes refined at once in a range. Up to 2 MB, two buckets and a place fit in a 64-bit number.
+REFINED_BYTES = 1 << 20
 #: Stands for a null key, which counts as the highest.
 NO_KEY = (1 << 63) - 1
 PIECES = "range long, block long, anchors binary, keys binary, starts binary, sizes binary, data binary, gone binary, same binary"
@@ -68,20 +72,35 @@ def _unpacked(value: bytes, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(value, int(size), "zstd", asbytes=True) if size else b"", np.uint8)
 
 
+def _numbered(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A number for each key below ``2 ** bits``; equal keys, and only those, have equal numbers."""
+    place = len(keys).bit_length()
+    if bits + place > 64:
+        return np.unique(keys, return_inverse=True)[1]
+    # a key and its place in one number: sorting these is several times faster than finding the order of the keys
+    both = keys.astype(np.uint64) << np.uint64(place) | np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    places = (both & np.uint64((1 << place) - 1)).astype(np.int64)
+    both >>= np.uint64(place)
+    found = np.zeros(len(keys), np.int64)
+    found[places[1:]] = np.cumsum(both[1:] != both[:-1])
+    return found
+
+
 def refine(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """A number for each string ``data[a:a + length]``; equal strings, and only those, have equal numbers."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    padded = np.concatenate([data, np.zeros(FIRST, np.uint8)])
     grams = padded[: len(data)].astype(np.uint64)
-    for i in range(1, 8):
+    for i in range(1, FIRST):
         grams = grams << np.uint64(8) | padded[i : i + len(data)]
-    depth, bucket = 8, np.unique(grams, return_inverse=True)[1]
+    depth, bucket = FIRST, _numbered(grams, 8 * FIRST)
     while depth < length:
         step = min(depth, length - depth)
         last = depth + step == length
-        here = at if last else np.arange(len(data) - step)
-        pairs = bucket[here] * np.int64(len(data) + 1) + bucket[here + step]
-        refined = np.unique(pairs, return_inverse=True)[1]
-        bucket = refined if last else np.concatenate([refined, np.full(step, len(data))])
+        width = int(bucket.max(initial=0)).bit_length()
+        pairs = bucket[at] << width | bucket[at + step] if last else bucket[:-step] << width | bucket[step:]
+        refined = _numbered(pairs, 2 * width)
+        bucket = refined if last else np.concatenate([refined, np.zeros(step, np.int64)])  # no string reaches beyond the data
         depth += step
     return bucket
 
@@ -91,27 +110,19 @@ class Strings:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
         n = max(len(data) - length + 1, 0)
-        eight = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-        for i in (1, 2, 4):
-            eight = eight[:-i] | eight[i:] << np.uint64(8 * i)
-        eight = eight[: len(data)]
-        first, last = len(data) - GRAM + 1, GRAM - 8
-        if n:
-            hashed = eight[:first] * np.uint64(0x9E3779B97F4A7C15)
-            hashed ^= (eight[8 : 8 + first] + (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            hashed ^= (eight[last : last + first] + (hashed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-            self.hashed = mix(hashed) >> np.uint64(64 - 8 * ANCHOR_BYTES)
-        else:
-            self.hashed = np.zeros(0, np.uint64)
-        lowest, width, span = self.hashed, 1, length - GRAM + 1
-        while width < span:
-            step = min(width, span - width)
-            lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:]) if len(lowest) > step else lowest[:0]
-            width += step
-        self.anchors = lowest[:n]
-        self.inside = np.zeros(n, bool)  # strings must end in their document
-        sizes = np.maximum(np.diff(offsets) - length + 1, 0)
-        self.inside[ragged(offsets[:-1], sizes)] = True
+        self.hashed, self.anchors = np.empty(n + length - GRAM if n else 0, np.uint64), np.empty(n, np.uint64)
+        for a in range(0, n, AT_ONCE):
+            hashed = self._hashes(data[a : min(a + AT_ONCE, n) + length - 1])
+            self.hashed[a : a + len(hashed)] = hashed
+            lowest, width, span = hashed, 1, length - GRAM + 1
+            while width < span:
+                step = min(width, span - width)
+                lowest = np.minimum(lowest[:-step], lowest[step:])
+                width += step
+            self.anchors[a : a + len(lowest)] = lowest
+        self.inside = np.ones(n, bool)  # strings must end in their document
+        late = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+        self.inside[ragged(late, np.maximum(np.minimum(offsets[1:], n) - late, 0))] = False
         change = np.ones(n, bool)
         change[1:] = (self.anchors[1:] != self.anchors[:-1]) | (self.inside[1:] != self.inside[:-1])
         change[offsets[:-1][offsets[:-1] < n]] = True
@@ -122,6 +133,18 @@ class Strings:
         self.starts, self.ends = starts[keep], ends[keep]
         self.run_anchors = self.anchors[self.starts]
 
+    @staticmethod
+    def _hashes(data: np.ndarray) -> np.ndarray:
+        """A hash of each ``GRAM``-gram."""
+        eight = data.astype(np.uint64)
+        for i in (1, 2, 4):
+            eight = eight[:-i] | eight[i:] << np.uint64(8 * i)
+        first, last = len(data) - GRAM + 1, GRAM - 8
+        hashed = eight[:first] * np.uint64(0x9E3779B97F4A7C15)
+        hashed ^= (eight[8 : 8 + first] + (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        hashed ^= (eight[last : last + first] + (hashed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+        return mix(hashed) >> np.uint64(64 - 8 * ANCHOR_BYTES)
+
     def own_hash(self, at: np.ndarray, length: int) -> np.ndarray:
         """A hash of the whole string."""
         found = self.hashed[at]
@@ -201,13 +224,13 @@ def shared_anchors(blocks: DataFrame, length: int, ranges: int, crowded: int) ->
 
 def _earliest(groups: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lowest key of each string's group, and the place of a string that has it."""
-    order = np.lexsort((keys, groups))
-    new = np.ones(len(order), bool)
-    new[1:] = groups[order][1:] != groups[order][:-1]
-    first = order[new][np.cumsum(new) - 1]
-    found = np.empty(len(order), np.int64)
-    found[order] = first
-    return keys[found], found
+    lowest = np.full(int(groups.max(initial=-1)) + 1, NO_KEY)
+    np.minimum.at(lowest, groups, keys)
+    lowest = lowest[groups]
+    has = np.flatnonzero(keys == lowest)[::-1]
+    place = np.zeros(len(groups), np.int64)
+    place[groups[has]] = has  # the first one stays
+    return lowest, place[groups]
 
 
 def _spans(at: np.ndarray, other: np.ndarray | None = None) -> np.ndarray:
@@ -234,7 +257,7 @@ def _cut_block(block: pa.Table, told: pa.Table, length: int, ranges: int) -> pa.
     runs = np.flatnonzero(np.isin(strings.run_anchors, _joined(told.column("shared"), np.uint64)[0]))
     begin, count = strings.starts[runs], strings.ends[runs] - strings.starts[runs]
     at = ragged(begin, count)
-    own = keys[np.searchsorted(offsets, at, "right") - 1]
+    own = np.repeat(keys[np.searchsorted(offsets, begin, "right") - 1], count)
     lowest, first = own.copy(), np.arange(len(at))
     # strings of an anchor that the block has once don't repeat within it
     _, which, times = np.unique(strings.run_anchors[runs], return_inverse=True, return_counts=True)
@@ -250,20 +273,21 @@ def _cut_block(block: pa.Table, told: pa.Table, length: int, ranges: int) -> pa.
     gone = own > lowest
     alone = first == np.arange(len(at))
     same = ~gone & ~alone  # the same string again in a document that has the lowest key
-    crowded = np.isin(strings.anchors[at], _joined(told.column("crowded"), np.uint64)[0])
-    starts = at[alone]
-    anchor = np.where(crowded, strings.own_hash(at, length), strings.anchors[at])[alone]
+    crowded = np.repeat(np.isin(strings.run_anchors[runs], _joined(told.column("crowded"), np.uint64)[0]), count)
+    starts, owners = at[alone], own[alone]
+    anchor = np.repeat(strings.run_anchors[runs], count)
+    anchor[crowded] = strings.own_hash(at[crowded], length)
+    anchor = anchor[alone]
     new = np.ones(len(starts), bool)
-    new[1:] = (np.diff(starts) != 1) | (anchor[1:] != anchor[:-1]) | (np.diff(own[alone]) != 0)
+    new[1:] = (np.diff(starts) != 1) | (anchor[1:] != anchor[:-1]) | (np.diff(owners) != 0)
     begin = np.flatnonzero(new)
     count = np.diff(np.append(begin, len(starts))).astype(np.int32)
     order, found, edges = _by_range(anchor[begin], ranges)
-    begin, count = begin[order], count[order]
+    starts, owners, anchor, count = starts[begin[order]], owners[begin[order]], anchor[begin[order]], count[order]
     rows = []
     for to, a, b in zip(found.tolist(), edges[:-1].tolist(), edges[1:].tolist()):
-        i, n = begin[a:b], count[a:b]
-        rows.append((to, number, anchor[i].tobytes(), own[alone][i].tobytes(), starts[i].tobytes(), n.tobytes(),
-                     _packed(data[ragged(starts[i], n.astype(np.int64) + length - 1)]), None, None))
+        rows.append((to, number, anchor[a:b].tobytes(), owners[a:b].tobytes(), starts[a:b].tobytes(), count[a:b].tobytes(),
+                     _packed(data[ragged(starts[a:b], count[a:b].astype(np.int64) + length - 1)]), None, None))
     rows.append((number % ranges, number, *[None] * 5, _spans(at[gone]).tobytes(), _spans(at[same], at[first[same]]).tobytes()))
     return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 

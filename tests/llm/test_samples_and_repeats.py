@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +130,20 @@ def test_removed_passages_equal_brute_force(spark, monkeypatch, block, crowded,
 
 def test_no_documents_have_no_repeats(spark):
     assert repeats.remove_repeats(table(spark, ["a"]).where("false")).collect() == []
+
+
+def test_cutting_a_block_takes_no_longer_for_more_ranges():
+    """A larger corpus has more ranges, and every block sends strings to all of them."""
+    data, offsets = np.random.default_rng(5).integers(97, 123, 1 << 20).astype(np.uint8), np.array([0, 1 << 19, 1 << 20])
+    columns = [pa.array([x], pa.binary()) for x in (np.arange(2).tobytes(), offsets.tobytes(), repeats._packed(data))]
+    block = pa.table([pa.array([0]), *columns], ["block", "keys", "offsets", "data"])
+    anchors = np.unique(repeats.Strings(data, offsets, 50).run_anchors)
+    told = pa.table([pa.array([0]), pa.array([anchors.tobytes()], pa.binary()), pa.array([b""], pa.binary())], ["block", "shared", "crowded"])
+
+    def seconds(ranges: int) -> float:
+        start = time.process_time()
+        assert repeats._cut_block(block, told, 50, ranges).num_rows == ranges + 1
+        return time.process_time() - start
+
+    seconds(2)
+    assert seconds(4000) < 3 * seconds(2) + 1
