@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from logsift.functions.payload import is_json_object
 from logsift.schemas import DECODED_SCHEMA, RECORD_KEY
-from logsift.session import materialize, setting
+from logsift.session import materialize, setting, small_tasks
 
 DEFAULT_LIMIT = 50
 #: JSON Lines times: ISO-8601 in UTC with milliseconds, e.g. 2026-03-01T00:00:07.179Z
@@ -93,7 +93,8 @@ def write_parquet(df: DataFrame, path: str) -> str:
     """
     target = require_path(path)
     refuse_own_input(df, target)
-    df.write.mode("overwrite").parquet(target)
+    with small_tasks(df.sparkSession):
+        df.write.mode("overwrite").parquet(target)
     return target
 
 
@@ -106,10 +107,11 @@ def write_jsonl(df: DataFrame, path: str) -> str:
     """
     target = require_path(path)
     refuse_own_input(df, target)
-    (df.write.mode("overwrite")
-       .option("timestampFormat", JSON_TIME_FORMAT)
-       .option("timeZone", "UTC")
-       .json(target))
+    with small_tasks(df.sparkSession):
+        (df.write.mode("overwrite")
+           .option("timestampFormat", JSON_TIME_FORMAT)
+           .option("timeZone", "UTC")
+           .json(target))
     return target
 
 

@@ -8,8 +8,10 @@ from logsift.operators.compaction import without_deleted_keys
 from logsift.operators.consumers import resume_positions
 from logsift.operators.masking import mask_records
 from logsift.operators.records import decode, distinct_records
+from logsift.plans.backup import backup_all_topics
 from logsift.plans.requests import _count_matches
 from logsift.schemas import RECORD_KEY, STORED_SCHEMA
+from logsift.session import setting
 from logsift.streaming import jobs
 
 
@@ -85,3 +87,13 @@ def test_patterns_are_tried_once_per_record(spark, scratch):
     found = _count_matches(spark.read.parquet(f"{scratch}/log"), asked)
     assert "FileScan" not in plan(found)
     assert {r.request_id: r._n for r in found.collect()} == {1: 20, 2: 11}
+
+
+def test_topics_are_backed_up_by_tasks_that_hold_few_payloads(spark, scratch):
+    noise = F.concat(*[F.unhex(F.sha2(F.concat_ws("-", "offset", F.lit(i)), 512)) for i in range(8)])  # made up, and doesn't compress
+    stored(spark, 40_000).withColumn("value", noise).write.parquet(f"{scratch}/in/records.parquet")
+    spark.createDataFrame([("t",)], "topic string").write.parquet(f"{scratch}/in/topics.parquet")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"):
+        copy = backup_all_topics(spark, f"{scratch}/in", f"{scratch}/out")
+    assert copy.count() == 40_000
+    assert len(copy.inputFiles()) > 1  # about 20 MB are dealt out, which one task would otherwise take
