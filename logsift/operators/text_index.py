Deal records out once when they are indexed

Symptom: search_with_index computed every record twice while it built its index: once to find even ranges of message kinds, and once more to deal the records out.
Evidence: On 3.0 million records, a stage of its own read all of them and ran the pattern of the first line on each, for 15 CPU seconds; for the second batch, 5.9 million shuffled rows of a join were read twice.
Fix: Spark's rebalancing deals the records out by kind in one pass and splits a kind that is too large for one task. The file number is known before the sort, so the writer no longer sorts all payloads again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1785 -> 1366 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 4.74 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 906 -> 772 MB; at 6 GB of input CPU 8318 -> 7148 s, shuffle 32.18 -> 32.18 GB, spill 0.00 -> 0.00 GB, read 40.66 -> 26.77 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1723 -> 1392 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 4.74 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 906 -> 772 MB.

@@ -70,10 +70,10 @@ def add_to_index(records: DataFrame, folder: str) -> str:
     known = indexed_batches(spark, folder)
     if known:
         fresh = fresh.join(_values(spark, folder, known).select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    order = ["_kind", *RECORD_KEY]
-    placed = fresh.withColumn("_kind", F.xxhash64(line_pattern(F.col("value").cast("string")))) \
-        .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()) \
-        .select(*RECORD_COLUMNS, F.shiftright("_row", BLOCK_BITS).alias("block"), F.concat(F.lit(f"{batch}-"), F.shiftright("_row", 33)).alias("slot"))
+    # rebalancing deals the records out in one pass, without a look at all of them first, and splits a kind too large for one task
+    placed = fresh.withColumn("_kind", F.xxhash64(line_pattern(F.col("value").cast("string")))).hint("rebalance", "_kind") \
+        .withColumn("slot", F.concat(F.lit(f"{batch}-"), F.spark_partition_id())).sortWithinPartitions("slot", "_kind", *RECORD_KEY) \
+        .select(*RECORD_COLUMNS, F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block"), "slot")
     placed.write.partitionBy("slot").mode("append").parquet(f"{folder}/values")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,3 +69,28 @@ def test_a_batch_counts_once_it_is_complete(spark, scratch):
     assert search_index(spark, index, "line").count() == 1
     add_to_index(stored(spark, [("t", 0, o, 1, None, b"first line") for o in (1, 2)]), index)
     assert search_index(spark, index, "line").count() == 2 and search_index(spark, index, "^f").count() == 2
+
+
+def test_records_are_computed_once_to_be_indexed(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            seen.add(rows.num_rows)
+            yield rows
+
+    lines = stored(spark, [("t", i % 3, i, i, None, b"line of the test") for i in range(300)])
+    add_to_index(lines.mapInArrow(counted, lines.schema), f"{scratch}/index")
+    assert seen.value == 300 and search_index(spark, f"{scratch}/index", "of the").count() == 300
+
+
+def test_records_with_missing_or_repeated_parts_are_indexed(spark, scratch):
+    # Made-up records: copies, empty and missing values, and places that aren't known in full.
+    rows = [("t", 0, 1, 1, b"k", b"some text"), (None, 0, 2, 2, None, b"some text"), ("t", None, 3, 3, b"", b"Some Text"), ("t", 0, None, 4, None, b"some text"),
+            ("t", 0, 5, 5, None, None), ("t", 0, 6, 6, None, b""), ("t", 0, 7, 7, None, b"\xffsome text\n")]
+    records = stored(spark, rows * 2)
+    for _ in range(2):
+        add_to_index(records, f"{scratch}/index")
+        for pattern in ("some text", "(?i)some", "^$"):
+            found, want = search_index(spark, f"{scratch}/index", pattern), _all_matches(records, pattern)
+            assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
