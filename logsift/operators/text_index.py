Read only the pages of the text index that can hold a piece

Symptom: Each pattern of search_with_index read most of the list of text pieces to look up 16 of them.
Evidence: On 3.0 million records, the two look-ups read 14.7 and 14.0 million of 22.6 million rows. Spark hands a list of more than 10 values to Parquet as one span, which covers nearly every page.
Fix: The pieces are asked for one by one, which lets Parquet skip pages between them, and the list is written in pages of 2000 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1785 -> 1366 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 4.74 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 906 -> 772 MB; at 6 GB of input CPU 8318 -> 7148 s, shuffle 32.18 -> 32.18 GB, spill 0.00 -> 0.00 GB, read 40.66 -> 26.77 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1723 -> 1392 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 4.74 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 906 -> 772 MB.

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.regex import contains_match, fixed_texts, validate_patterns
@@ -33,6 +34,8 @@ from logsift.session import materialize
 BLOCK_BITS = 10
 #: Up to so many files are named in the scan itself; beyond that their rows are joined with the blocks found.
 NAMED_SLOTS = 10_000
+#: Rows in a page of the list of pieces: a look-up reads the pages that can hold a piece and skips the others.
+PAGE_ROWS = 2000
 #: Pieces of text looked up for one search.
 LOOKED_UP = 16
 PLACE = "slot string, block long"
@@ -89,7 +92,8 @@ def add_to_index(records: DataFrame, folder: str) -> str:
                                                       pa.array(np.full(len(found), block[a]))], ["gram", "slot", "block"])
 
     listed = _values(spark, folder, [batch]).select("slot", "block", "value").mapInArrow(grams, f"gram int, {PLACE}")
-    listed.repartition("gram").sortWithinPartitions("gram", "slot", "block").write.parquet(f"{folder}/grams/batch={batch}")
+    listed.repartition("gram").sortWithinPartitions("gram", "slot", "block").write \
+        .option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{folder}/grams/batch={batch}")
     spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{folder}/batches")
     return batch
 
@@ -101,7 +105,9 @@ def blocks_with(spark: SparkSession, folder: str, batches: list[str], pattern: s
         return None
     wanted = wanted[np.linspace(0, len(wanted) - 1, min(LOOKED_UP, len(wanted))).astype(int)].tolist()
     grams = spark.read.schema(f"gram int, {PLACE}, batch string").parquet(f"{folder}/grams")
-    return grams.where(F.col("batch").isin(batches) & F.col("gram").isin(wanted)) \
+    # Parquet skips pages by single values; a long IN list reaches it as one span from the lowest value to the highest
+    asked = reduce(Column.__or__, [F.col("gram") == g for g in wanted])
+    return grams.where(F.col("batch").isin(batches) & asked) \
         .groupBy("slot", "block").agg(F.count_distinct("gram").alias("n")).where(F.col("n") == len(wanted)).select("slot", "block")
 
 

@@ -94,3 +94,10 @@ def test_records_with_missing_or_repeated_parts_are_indexed(spark, scratch):
         for pattern in ("some text", "(?i)some", "^$"):
             found, want = search_index(spark, f"{scratch}/index", pattern), _all_matches(records, pattern)
             assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_search_skips_pages_without_the_pieces_it_needs(spark, scratch):
+    index = f"{scratch}/index"
+    add_to_index(stored(spark, [("t", 0, 1, 1, None, b"zero one two three four five six seven eight nine")]), index)
+    blocks = blocks_with(spark, index, indexed_batches(spark, index), "one two three four five")
+    assert "EqualTo(gram," in blocks._jdf.queryExecution().executedPlan().toString() and blocks.count() == 1
