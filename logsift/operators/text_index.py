Compress the records in the text index with zstd

Symptom: search_with_index needed more disk than the limit of 4 times its input.
Evidence: Projected to 30 GB, it took 4.1 times the input. The records stored in the index made up 145 MB for an input of 101 MB.
Fix: The index stores its records with zstd, which suits data that is written once and read by many searches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1785 -> 1366 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 4.74 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 906 -> 772 MB; at 6 GB of input CPU 8318 -> 7148 s, shuffle 32.18 -> 32.18 GB, spill 0.00 -> 0.00 GB, read 40.66 -> 26.77 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1723 -> 1392 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 4.74 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 906 -> 772 MB.

@@ -77,7 +77,7 @@ def add_to_index(records: DataFrame, folder: str) -> str:
     placed = fresh.withColumn("_kind", F.xxhash64(line_pattern(F.col("value").cast("string")))).hint("rebalance", "_kind") \
         .withColumn("slot", F.concat(F.lit(f"{batch}-"), F.spark_partition_id())).sortWithinPartitions("slot", "_kind", *RECORD_KEY) \
         .select(*RECORD_COLUMNS, F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block"), "slot")
-    placed.write.partitionBy("slot").mode("append").parquet(f"{folder}/values")
+    placed.write.partitionBy("slot").mode("append").option("compression", "zstd").parquet(f"{folder}/values")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
