@@ -59,8 +59,13 @@ def without_deleted_keys(records: DataFrame, compacted: list[str]) -> DataFrame:
     marked = records.where(compact).withColumn("value", F.when(F.col("value").isNotNull(), F.lit(b"")))  # only whether there is one counts
     deleted = materialize(deciding_records(marked).where(F.col("value").isNull()).select("topic", "key"))
     erasable = compact & F.col("key").isNotNull() & F.col("value").isNotNull()
-    live = records.where(erasable).join(small_side(deleted), ["topic", "key"], "left_anti")
-    return distinct_records(live.select(*STORED_COLUMNS).union(records.where(~erasable).select(*STORED_COLUMNS)))
+    known = small_side(deleted)
+    if known is deleted:  # too many keys to broadcast: other records stay out of the join, which shuffles all that it reads
+        live = records.where(erasable).join(known, ["topic", "key"], "left_anti").select(*STORED_COLUMNS)
+        return distinct_records(live.union(records.where(~erasable).select(*STORED_COLUMNS)))
+    # a record that can't be erased has no key to look up; one without a topic stays only if it has no key or no value
+    rows = records.where(erasable.isNotNull()).withColumn("_key", F.when(erasable, F.col("key")))
+    return distinct_records(rows.join(known.withColumnRenamed("key", "_key"), ["topic", "_key"], "left_anti").select(*STORED_COLUMNS))
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:

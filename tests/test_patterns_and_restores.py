@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from logsift.operators import compaction
 from logsift.operators.compaction import compacted_snapshot, without_deleted_keys
 from logsift.operators.consumers import resume_positions
 from logsift.operators.context import with_context
@@ -86,6 +87,20 @@ def test_erasing_deleted_keys_keeps_the_state(spark):
     assert state[0] == state[1] and state[0]
 
 
+def test_the_archive_is_read_once_to_be_purged(spark, scratch, monkeypatch):
+    # Made-up records: key a is deleted. Copies, records without a key and those without a topic are among them.
+    rows = [("c", 0, 0, 1, b"a", b"1"), ("c", 0, 1, 2, b"a", None), ("c", 0, 2, 3, None, b"3"), ("c", 0, 3, 4, b"", b""), ("c", None, 4, 5, b"b", b"1"),
+            (None, 0, 0, 1, b"a", b"1"), (None, 0, 1, 2, None, b"1"), (None, 0, 2, 3, b"a", None), ("log", 0, 0, 1, b"a", b"1")]
+    stored(spark, rows * 2).write.parquet(f"{scratch}/archive")
+    archive = spark.read.parquet(f"{scratch}/archive")
+    purged = without_deleted_keys(archive, ["c"])
+    assert purged._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    left = sorted(str((r.topic, r.partition, r.offset)) for r in purged.collect())
+    assert left == sorted(str(r[:3]) for r in [*rows[1:5], *rows[6:]])
+    monkeypatch.setattr(compaction, "small_side", lambda keys: keys)  # as with more keys than a broadcast may have
+    assert left == sorted(str((r.topic, r.partition, r.offset)) for r in without_deleted_keys(archive, ["c"]).collect())
+
+
 def test_resume_positions_skip_nothing_unread(spark):
     # Made-up logs: the restored one lacks "c", repeats "a" and ends with a record of its own.
     old = stored(spark, [("t", 0, o, o, None, v) for o, v in ((10, b"a"), (11, b"b"), (15, b"c"), (19, b"d"))])
