@@ -20,8 +20,8 @@ PERSONAL = frozenset({"user", "name", "email", "acct", "actor", "ip", "device"})
 #: Goes before a text when it is hashed, so that masks differ from plain hashes.
 SALT = "test-copy:"
 NOT_AN_OBJECT, REPEATED_NAME = "not one JSON object", "repeated member name"
-#: Strings and the signs that give a payload its structure.
-_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\],:]', re.DOTALL)
+#: Strings and the signs that give a payload its structure; a colon adds nothing, as a name always comes before it.
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\],]', re.DOTALL)
 
 
 def mask(text: str) -> str:
@@ -47,8 +47,8 @@ def mask_object(text: str, personal: frozenset[str] = PERSONAL) -> str | None:
             inside, at_name = hidden.pop(), False
         elif sign == ",":
             inside, at_name = hidden[-1], names[-1] is not None
-        elif sign != ":":
-            plain = json.loads(sign, strict=False)
+        else:
+            plain = json.loads(sign, strict=False) if "\\" in sign else sign[1:-1]
             if at_name:
                 if plain in names[-1]:
                     return None

@@ -8,6 +8,7 @@ from hashlib import sha256
 
 import pytest
 
+from logsift.operators import masking
 from logsift.operators.masking import PERSONAL, mask_object, mask_records
 from logsift.plans.masking import masked_test_copy
 from logsift.sources.tables import read_records, read_table
@@ -61,6 +62,14 @@ def test_texts_under_personal_members_are_masked(spark):
     assert mask_object('{"n": 1.50, "x" :"y"}') == '{"n": 1.50, "x" :"y"}'
 
 
+def test_only_texts_with_escapes_are_parsed(monkeypatch):
+    parsed = []
+    monkeypatch.setattr(masking.json, "loads", lambda text, load=json.loads, **how: parsed.append(text) or load(text, **how))
+    text = r'{"user":"a","x":"b:c","na\u006de":"d","ip":"\"e\n"}'
+    assert mask_object(text) == text.replace('"a"', f'"{_mask(b"a")}"').replace('"d"', f'"{_mask(b"d")}"').replace(r'"\"e\n"', '"' + _mask(b'"e\n') + '"')
+    assert parsed == [r'"na\u006de"', r'"\"e\n"']
+
+
 @pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
 def test_masked_copy_of_all_json_topics(spark, scratch, data_set):
     folder = os.path.join(data_root(), data_set)
