@@ -72,7 +72,9 @@ def mask_records(records: DataFrame) -> DataFrame:
 
     text = F.col("value").cast("string")
     rows = distinct_records(records.select(
-        *RECORD_KEY, "timestamp", F.sha2(F.concat(F.lit(SALT.encode()), F.col("key")), 256).alias("key"),
+        *RECORD_KEY, "timestamp", "key",
         F.when(is_json_object(text), text).alias("_object"), F.col("value").isNull().alias("_null")))
     reason = F.when(F.col("_null") | F.col("value").isNotNull(), F.lit(None)).when(F.col("_object").isNull(), NOT_AN_OBJECT).otherwise(REPEATED_NAME)
-    return rows.withColumn("value", masked("_object")).select(*RECORD_KEY, "timestamp", "key", "value", reason.alias("withheld"))
+    # masks are long and don't compress, so they are made after records are dealt out
+    key = F.sha2(F.concat(F.lit(SALT.encode()), F.col("key")), 256)
+    return rows.withColumn("value", masked("_object")).select(*RECORD_KEY, "timestamp", key.alias("key"), "value", reason.alias("withheld"))

@@ -62,6 +62,15 @@ def test_texts_under_personal_members_are_masked(spark):
     assert mask_object('{"n": 1.50, "x" :"y"}') == '{"n": 1.50, "x" :"y"}'
 
 
+def test_masks_are_made_after_records_are_dealt_out(spark):
+    # Keys that are missing, empty or not text, and copies.
+    keys = [b"k", None, b"", b"\xff"]
+    masked = mask_records(stored(spark, [("t", 0, i, i, k, None if i % 2 else b'{"ip":""}') for i, k in enumerate(keys)] * 2))
+    assert "sha2(" not in masked._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert {(r.offset, r.key, r.value, r.withheld) for r in masked.collect()} == {
+        (i, None if k is None else _mask(k), None if i % 2 else f'{{"ip":"{_mask(b"")}"}}', None) for i, k in enumerate(keys)}
+
+
 def test_only_texts_with_escapes_are_parsed(monkeypatch):
     parsed = []
     monkeypatch.setattr(masking.json, "loads", lambda text, load=json.loads, **how: parsed.append(text) or load(text, **how))
