@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsift import sinks
 from logsift.operators.masking import mask_records
 from logsift.schemas import RECORD_KEY
-from logsift.session import fresh_folder, materialize
+from logsift.session import fresh_folder, materialize, setting
 from logsift.sources.tables import read_records, read_table
 
 
@@ -23,4 +23,5 @@ def masked_test_copy(spark: SparkSession, data_dir: str, out_dir: str | None = N
     records = read_records(spark, data_dir).where(F.col("topic").isin([r.topic for r in topics]))
     masked = materialize(mask_records(records))
     sinks.write_parquet(masked.where("withheld is not null").select(*RECORD_KEY, F.col("withheld").alias("reason")), f"{root}/withheld")
-    return sinks.read_parquet(spark, sinks.write_parquet(masked.where("withheld is null").drop("withheld"), f"{root}/copy"))
+    with setting(spark, "spark.sql.parquet.compression.codec", "zstd"):  # masks repeat nothing, but have only 16 different signs
+        return sinks.read_parquet(spark, sinks.write_parquet(masked.where("withheld is null").drop("withheld"), f"{root}/copy"))
